@@ -1,0 +1,2 @@
+SELECT cohort_month, months_since_first, active_customers, cohort_size, retention_percentage
+FROM cohort_retention_pct ORDER BY cohort_month, months_since_first

@@ -1,0 +1 @@
+SELECT customer_sk, first_purchase_month FROM customer_first_purchase

@@ -1,0 +1 @@
+SELECT customer_sk, order_month FROM customer_order_months

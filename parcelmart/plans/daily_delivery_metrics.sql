@@ -1,0 +1 @@
+SELECT purchase_date, orders_count, avg_delivery_days FROM daily_delivery_metrics

@@ -1,0 +1,10 @@
+SELECT market_p50, market_p75, market_p90, market_p99
+FROM (
+    SELECT CAST(max(n) AS BIGINT) AS n,
+           min(CASE WHEN n > 1 AND 100 * below >= 50 * (n - 1) THEN lead_time_hours END) AS market_p50,
+           min(CASE WHEN n > 1 AND 100 * below >= 75 * (n - 1) THEN lead_time_hours END) AS market_p75,
+           min(CASE WHEN n > 1 AND 100 * below >= 90 * (n - 1) THEN lead_time_hours END) AS market_p90,
+           min(CASE WHEN n > 1 AND 100 * below >= 99 * (n - 1) THEN lead_time_hours END) AS market_p99
+    FROM (SELECT *, rank() OVER (ORDER BY lead_time_hours) - 1 AS below, count(*) OVER () AS n
+          FROM seller_lead_times WHERE lead_time_hours IS NOT NULL) ranked
+    ) m

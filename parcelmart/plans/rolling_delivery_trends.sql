@@ -1,0 +1,18 @@
+WITH w AS (
+    SELECT purchase_date, orders_count, avg_delivery_days,
+           orders_count * CAST(avg_delivery_days * 10 AS BIGINT) AS wt
+    FROM daily_delivery_metrics
+), s AS (
+    SELECT *,
+           sum(wt) OVER (ORDER BY purchase_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS s7,
+           sum(orders_count) OVER (ORDER BY purchase_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS n7,
+           sum(wt) OVER (ORDER BY purchase_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS s30,
+           sum(orders_count) OVER (ORDER BY purchase_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS n30,
+           sum(wt) OVER () AS sa, sum(orders_count) OVER () AS na
+    FROM w
+)
+SELECT purchase_date, orders_count, avg_delivery_days,
+       CAST(CAST(sign(s7) * ((2 * abs(s7) + n7) // (2 * n7)) AS DECIMAL(18, 0)) / 10 AS DECIMAL(10, 1)) AS rolling_7d_avg,
+       CAST(CAST(sign(s30) * ((2 * abs(s30) + n30) // (2 * n30)) AS DECIMAL(18, 0)) / 10 AS DECIMAL(10, 1)) AS rolling_30d_avg,
+       CAST(CAST(sign(sa) * ((2 * abs(sa) + na) // (2 * na)) AS DECIMAL(18, 0)) / 10 AS DECIMAL(10, 1)) AS overall_avg
+FROM s

@@ -1,0 +1,14 @@
+-- Rank-threshold percentiles per seller: smallest value whose percent rank reaches P.
+SELECT s.seller_id, p.n AS total_shipments, p.p50, p.p75, p.p90, p.p99
+FROM (
+    SELECT seller_sk, CAST(max(n) AS BIGINT) AS n,
+           min(CASE WHEN n > 1 AND 100 * below >= 50 * (n - 1) THEN lead_time_hours END) AS p50,
+           min(CASE WHEN n > 1 AND 100 * below >= 75 * (n - 1) THEN lead_time_hours END) AS p75,
+           min(CASE WHEN n > 1 AND 100 * below >= 90 * (n - 1) THEN lead_time_hours END) AS p90,
+           min(CASE WHEN n > 1 AND 100 * below >= 99 * (n - 1) THEN lead_time_hours END) AS p99
+    FROM (SELECT *, rank() OVER (PARTITION BY seller_sk ORDER BY lead_time_hours) - 1 AS below, count(*) OVER (PARTITION BY seller_sk) AS n
+          FROM seller_lead_times WHERE lead_time_hours IS NOT NULL) ranked
+    GROUP BY seller_sk) p
+JOIN dim_seller s ON s.seller_sk = p.seller_sk
+WHERE p.n >= 30
+ORDER BY p.p90 DESC NULLS LAST, s.seller_id

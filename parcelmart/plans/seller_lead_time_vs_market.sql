@@ -1,0 +1,25 @@
+SELECT s.seller_id, p.n AS total_shipments, p.p50, p.p75, p.p90, p.p99,
+       m.market_p50, m.market_p75, m.market_p90, m.market_p99,
+       p.p50 - m.market_p50 AS p50_vs_market, p.p75 - m.market_p75 AS p75_vs_market,
+       p.p90 - m.market_p90 AS p90_vs_market, p.p99 - m.market_p99 AS p99_vs_market
+FROM (
+    SELECT seller_sk, CAST(max(n) AS BIGINT) AS n,
+           min(CASE WHEN n > 1 AND 100 * below >= 50 * (n - 1) THEN lead_time_hours END) AS p50,
+           min(CASE WHEN n > 1 AND 100 * below >= 75 * (n - 1) THEN lead_time_hours END) AS p75,
+           min(CASE WHEN n > 1 AND 100 * below >= 90 * (n - 1) THEN lead_time_hours END) AS p90,
+           min(CASE WHEN n > 1 AND 100 * below >= 99 * (n - 1) THEN lead_time_hours END) AS p99
+    FROM (SELECT *, rank() OVER (PARTITION BY seller_sk ORDER BY lead_time_hours) - 1 AS below, count(*) OVER (PARTITION BY seller_sk) AS n
+          FROM seller_lead_times WHERE lead_time_hours IS NOT NULL) ranked
+    GROUP BY seller_sk) p
+JOIN dim_seller s ON s.seller_sk = p.seller_sk
+CROSS JOIN (
+    SELECT CAST(max(n) AS BIGINT) AS n,
+           min(CASE WHEN n > 1 AND 100 * below >= 50 * (n - 1) THEN lead_time_hours END) AS market_p50,
+           min(CASE WHEN n > 1 AND 100 * below >= 75 * (n - 1) THEN lead_time_hours END) AS market_p75,
+           min(CASE WHEN n > 1 AND 100 * below >= 90 * (n - 1) THEN lead_time_hours END) AS market_p90,
+           min(CASE WHEN n > 1 AND 100 * below >= 99 * (n - 1) THEN lead_time_hours END) AS market_p99
+    FROM (SELECT *, rank() OVER (ORDER BY lead_time_hours) - 1 AS below, count(*) OVER () AS n
+          FROM seller_lead_times WHERE lead_time_hours IS NOT NULL) ranked
+    ) m
+WHERE p.n >= 30
+ORDER BY p90_vs_market DESC NULLS LAST, s.seller_id

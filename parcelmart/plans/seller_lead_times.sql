@@ -1,0 +1 @@
+SELECT order_sk, seller_sk, lead_time_hours FROM seller_lead_times
