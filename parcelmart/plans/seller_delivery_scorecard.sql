@@ -1,0 +1,22 @@
+WITH per_order AS (
+    SELECT seller_sk, order_sk, sum(price) AS rev, sum(freight_value) AS fr FROM fact_order_items GROUP BY 1, 2
+), sales AS (
+    SELECT p.seller_sk, CAST(count(*) AS BIGINT) AS orders, CAST(sum(rev) AS DECIMAL(20, 2)) AS revenue,
+           CAST(sum(fr) AS DECIMAL(20, 2)) AS freight,
+           CAST(count(*) FILTER (WHERE f.order_delivered_customer_date IS NOT NULL) AS BIGINT) AS delivered_orders,
+           CAST(count(*) FILTER (WHERE f.order_delivered_customer_date > f.order_estimated_delivery_date) AS BIGINT) AS late_orders
+    FROM per_order p LEFT JOIN fact_orders f ON f.order_sk = p.order_sk GROUP BY p.seller_sk
+)
+SELECT d.seller_id, s.orders, s.revenue, s.freight, s.delivered_orders, s.late_orders,
+       CASE WHEN s.delivered_orders > 0 THEN
+           CAST(CAST((20000 * s.late_orders + s.delivered_orders) // (2 * s.delivered_orders) AS DECIMAL(18, 0)) / 100 AS DECIMAL(5, 2))
+       END AS late_pct,
+       l.lead_p50, l.lead_p90
+FROM sales s JOIN dim_seller d ON d.seller_sk = s.seller_sk
+LEFT JOIN (
+    SELECT seller_sk, CAST(max(n) AS BIGINT) AS n,
+           min(CASE WHEN n > 1 AND 100 * below >= 50 * (n - 1) THEN lead_time_hours END) AS lead_p50,
+           min(CASE WHEN n > 1 AND 100 * below >= 90 * (n - 1) THEN lead_time_hours END) AS lead_p90
+    FROM (SELECT *, rank() OVER (PARTITION BY seller_sk ORDER BY lead_time_hours) - 1 AS below, count(*) OVER (PARTITION BY seller_sk) AS n
+          FROM seller_lead_times WHERE lead_time_hours IS NOT NULL) ranked
+    GROUP BY seller_sk) l ON l.seller_sk = s.seller_sk
