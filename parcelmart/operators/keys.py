@@ -1,74 +1,99 @@
 """Dense surrogate keys 1..N in a given order, without a single-partition window.
 
 ``row_number() over (order by ...)`` without a partition moves every row to
-one task.  Instead the rows are range-partitioned on the (unique) ordering
-columns, which Spark balances by sampling, sorted within each range, and
-tagged with (range id, position in range).  The tagged rows are then
-checkpointed to the session's shared checkpoint folder:
+one task.  Here the ordering key is cut into contiguous ranges and rows are
+numbered inside each range:
 
-* the sampled range bounds depend on the order rows arrive from upstream
-  shuffles, so two evaluations of the same plan could cut the ranges
-  differently; the checkpoint fixes one evaluation that both the counts
-  and the keys read, and it survives the loss of executors;
-* a tiny aggregate counts the rows of each range (at most ``partitions``
-  rows, so broadcasting it is bounded by construction);
-* a running sum over those counts gives each range its starting offset;
-* each row's key is its range offset plus its position inside the range.
+1. A bounded, order-independent sample of the (unique) ordering key: the
+   rows are spread over ``S`` hash groups and each group keeps the key with
+   the smallest hash.  One small aggregate job, partially aggregated
+   map-side; at most ``S`` keys reach the driver.
+2. Range bounds are quantiles of that sample, so ranges hold similar row
+   counts even when the key values themselves are skewed (a burst of orders
+   in one hour spreads over many ranges).
+3. Each row's range is a pure function of its key (a binary search written
+   as nested ``CASE``), so every evaluation of the plan, including a retry
+   after a lost executor, assigns the same range.
+4. A tiny aggregate counts rows per range (at most one row per range, so
+   broadcasting it is bounded by construction); a running sum gives each
+   range its offset, and ``row_number`` within the range, partitioned by the
+   range id, completes the key.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_PART = "_key_range"
-_POS = "_key_pos"
+_RANGE = "_key_range"
 _OFFSET = "_key_offset"
 _ROWS = "_key_rows"
+_SAMPLES_PER_RANGE = 16
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context at ``spark.checkpoint.dir``, or the warehouse folder when that is unset."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(path)
+def _literal(value, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    if isinstance(dtype, T.DateType):
+        return F.lit(value.isoformat()).cast("date")
+    if isinstance(value, (Decimal, _dt.datetime)):
+        return F.lit(str(value)).cast(dtype)
+    return F.lit(value).cast(dtype)
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _range_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Index in [lo, hi] of the range holding ``key``; range i is [bounds[i-1], bounds[i])."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < bounds[mid], _range_of(key, bounds, lo, mid)).otherwise(
+        _range_of(key, bounds, mid + 1, hi))
 
 
-def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str | Column],
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``key`` (bigint) numbering rows 1..N in ``order_by`` order.
+def range_bounds(df: DataFrame, order_by: Sequence[str], ranges: int) -> list[tuple]:
+    """Up to ``ranges - 1`` ascending bounds that cut ``order_by`` into similar-sized ranges."""
+    cols = [F.col(c) for c in order_by]
+    groups = ranges * _SAMPLES_PER_RANGE
+    h = F.xxhash64(*cols)
+    sample = (df.select(F.struct(*cols).alias("k"), h.alias("h"))
+              .groupBy(F.pmod(F.col("h"), F.lit(groups)).alias("g"))
+              .agg(F.min_by("k", "h").alias("k"))
+              .collect())
+    keys = sorted(tuple(r.k) for r in sample)
+    if len(keys) < 2 or ranges < 2:
+        return []
+    step = len(keys) / ranges
+    picked = [keys[int(round(step * i))] for i in range(1, ranges) if int(round(step * i)) < len(keys)]
+    return sorted(set(picked))
 
-    ``order_by`` must be unique over ``df`` for the numbering to be
-    deterministic; the staging contracts guarantee that for natural keys.
-    The new column comes first.  Runs one job (the checkpoint) eagerly.
+
+def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str], ranges: int | None = None,
+                   sample_from: DataFrame | None = None) -> DataFrame:
+    """Add ``key`` (bigint) numbering rows 1..N in ``order_by`` order, as the first column.
+
+    ``order_by`` must be unique over ``df`` (the staging contracts guarantee it
+    for natural keys) and free of NULLs.  ``ranges`` defaults to the session's
+    shuffle partition count.  Bounds only steer balance, never correctness,
+    so ``sample_from`` may name a cheaper frame with the same key columns (the
+    staged table the rows come from) to keep the sampling job off the joins.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = _partitions(df, partitions)
-    tagged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-              .checkpoint(eager=True))
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_ROWS))
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(sample_from if sample_from is not None else df, order_by, n)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    struct = F.struct(*[F.col(c) for c in order_by])
+    bound_cols = [F.struct(*[_literal(v, types[c]).alias(c) for v, c in zip(b, order_by)]) for b in bounds]
+    ranged = df.withColumn(_RANGE, _range_of(struct, bound_cols, 0, len(bound_cols)))
+    counts = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias(_ROWS))
     offsets = counts.select(
-        _PART,
-        F.coalesce(F.sum(_ROWS).over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias(_OFFSET),
-    )
-    keyed = tagged.join(F.broadcast(offsets), _PART)
-    return keyed.select((F.col(_OFFSET) + F.col(_POS) + 1).cast("long").alias(key),
+        _RANGE,
+        F.coalesce(F.sum(_ROWS).over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias(_OFFSET))
+    position = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*[F.col(c) for c in order_by]))
+    keyed = ranged.withColumn("_key_pos", position).join(F.broadcast(offsets), _RANGE)
+    return keyed.select((F.col(_OFFSET) + F.col("_key_pos")).cast("long").alias(key),
                         *[F.col(c) for c in df.columns])

@@ -36,7 +36,7 @@ def dim_customer(stg_customers: DataFrame, stg_orders: DataFrame, loaded_at: Col
                                   "customer_state", "customer_zip_code_prefix")).alias("_latest")))
     people = latest.select("customer_unique_id", "_latest.customer_city", "_latest.customer_state",
                            "_latest.customer_zip_code_prefix", loaded_at.alias(LOADED_AT))
-    return with_dense_key(people, "customer_sk", ["customer_unique_id"])
+    return with_dense_key(people, "customer_sk", ["customer_unique_id"], sample_from=stg_customers)
 
 
 def dim_seller(stg_sellers: DataFrame, loaded_at: Column) -> DataFrame:
@@ -66,7 +66,7 @@ def dim_product(stg_products: DataFrame, stg_translation: DataFrame, loaded_at:
         F.coalesce(F.col("_english"), F.lit(UNCLASSIFIED)).alias("product_category"),
         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
         loaded_at.alias(LOADED_AT))
-    return with_dense_key(rows, "product_sk", ["product_id"])
+    return with_dense_key(rows, "product_sk", ["product_id"], sample_from=stg_products)
 
 
 def calendar_bounds(stg_orders: DataFrame, stg_items: DataFrame,
@@ -134,7 +134,7 @@ def fact_orders(stg_orders: DataFrame, stg_customers: DataFrame, dim_customer_df
         "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
         loaded_at.alias(LOADED_AT),
     )
-    return with_dense_key(rows, "order_sk", ["order_purchase_timestamp", "order_id"])
+    return with_dense_key(rows, "order_sk", ["order_purchase_timestamp", "order_id"], sample_from=stg_orders)
 
 
 def fact_order_items(stg_items: DataFrame, fact_orders_df: DataFrame, dim_seller_df: DataFrame,
@@ -156,4 +156,4 @@ def fact_order_items(stg_items: DataFrame, fact_orders_df: DataFrame, dim_seller
         "order_id", "order_item_id", "shipping_limit_date", "price", "freight_value",
         loaded_at.alias(LOADED_AT),
     )
-    return with_dense_key(rows, "order_item_sk", ["order_id", "order_item_id"])
+    return with_dense_key(rows, "order_item_sk", ["order_id", "order_item_id"], sample_from=stg_items)

@@ -85,7 +85,7 @@ def test_dense_keys_are_one_to_n_in_order(spark):
     rng = random.Random(3)
     ids = rng.sample(range(10 ** 6), 2000)
     df = spark.createDataFrame([(i % 17, f"{i:08d}") for i in ids], "g int, k string").repartition(5)
-    keyed = with_dense_key(df, "sk", ["k"], partitions=7).collect()
+    keyed = with_dense_key(df, "sk", ["k"], ranges=7).collect()
     by_key = sorted(keyed, key=lambda r: r.k)
     assert [r.sk for r in by_key] == list(range(1, len(ids) + 1))
 
