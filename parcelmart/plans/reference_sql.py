@@ -19,6 +19,11 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _MODELS)
 
 
+def models_sql() -> str:
+    """The shared model CTEs (without the leading ``WITH``)."""
+    return (_HERE / f"{_MODELS}.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB statement of report ``name``, with the model CTEs in front."""
     body = (_HERE / f"{name}.sql").read_text()

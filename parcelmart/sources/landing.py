@@ -94,3 +94,12 @@ def load_reviews(store: WarehouseStore, path: str, table: str = REVIEW_TABLE) ->
     observed = parsed.observe(obs, F.count_if(~bad).alias("kept"), F.count_if(bad).alias("dropped"))
     store.write(_as_landed(observed.where(~bad), table), "raw", table)
     return LoadResult(table, int(obs.get["kept"]), int(obs.get["dropped"]))
+
+
+def land_all(spark: SparkSession, extract_dir: str, store: WarehouseStore) -> list[LoadResult]:
+    """Land the eight strict extracts and the review extract found under ``extract_dir``."""
+    store.create_layers()
+    base = extract_dir.rstrip("/")
+    results = [load_strict_table(store, f"{base}/{t}", t) for t in STRICT_TABLES]
+    results.append(load_reviews(store, f"{base}/{REVIEW_TABLE}"))
+    return results
