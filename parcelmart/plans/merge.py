@@ -14,6 +14,7 @@ merge stopped part-way leaves the previous version current.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +23,32 @@ from ..sources.store import WarehouseStore
 from .staging import LOADED_AT
 
 
-def merge_by_key(target: DataFrame, incoming: DataFrame, key: str, loaded_at: Column) -> DataFrame:
-    """The target after upserting ``incoming`` (same columns as the target) by ``key``."""
-    data_cols = [c for c in target.columns if c != LOADED_AT]
+def merge_by_key(target: DataFrame, incoming: DataFrame, key: str | Sequence[str],
+                 loaded_at: Column | None = None) -> DataFrame:
+    """The target after upserting ``incoming`` (the target's columns) by ``key``.
+
+    Key columns must be non-NULL.  Without ``loaded_at`` the tables carry no
+    build-time column and incoming rows simply replace matching ones.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    stamped = loaded_at is not None
+    data_cols = [c for c in target.columns if not (stamped and c == LOADED_AT)]
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns])
     u = incoming.select(*[F.col(c).alias(f"u_{c}") for c in data_cols])
-    joined = t.join(u, t[f"t_{key}"] == u[f"u_{key}"], "full_outer")
-    arrived = F.col(f"u_{key}").isNotNull()
-    existed = F.col(f"t_{key}").isNotNull()
+    cond = None
+    for k in keys:
+        eq = t[f"t_{k}"] == u[f"u_{k}"]
+        cond = eq if cond is None else cond & eq
+    joined = t.join(u, cond, "full_outer")
+    arrived = F.col(f"u_{keys[0]}").isNotNull()
+    existed = F.col(f"t_{keys[0]}").isNotNull()
     same = F.lit(True)
     for c in data_cols:
         same = same & F.col(f"t_{c}").eqNullSafe(F.col(f"u_{c}"))
     rewrite = arrived & (~existed | ~same)
     cols = [F.when(arrived, F.col(f"u_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in data_cols]
+    if not stamped:
+        return joined.select(*cols)
     stamp = F.when(rewrite, loaded_at).otherwise(F.col(f"t_{LOADED_AT}")).alias(LOADED_AT)
     return joined.select(*cols, stamp)
 
@@ -71,8 +85,10 @@ class VersionedTable:
         return self.read()
 
 
-def upsert(table: VersionedTable, incoming: DataFrame, key: str, loaded_at: Column) -> DataFrame:
+def upsert(table: VersionedTable, incoming: DataFrame, key: str | Sequence[str],
+           loaded_at: Column | None = None) -> DataFrame:
     """Merge ``incoming`` into ``table`` by ``key`` and commit the result as the new version."""
     if table.current() is None:
         return table.commit(incoming.select(*incoming.columns))
-    return table.commit(merge_by_key(table.read(), incoming.drop(LOADED_AT), key, loaded_at))
+    rows = incoming.drop(LOADED_AT) if loaded_at is not None else incoming
+    return table.commit(merge_by_key(table.read(), rows, key, loaded_at))
