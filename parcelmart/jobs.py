@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.contracts import enforce, key_violations, length_report, null_counts
-from .plans import analysis, checks, delivery, profiling
+from .plans import analysis, approx, checks, delivery, profiling
 from .plans.staging import CONTRACTS
 from .plans.warehouse import PublishedWarehouse, Warehouse
 from .session import prepare
@@ -334,3 +334,27 @@ def profile_casing_variants(spark, data_dir, table: str = "sellers", column: str
 def staged(spark, data_dir, name: str) -> DataFrame:
     """A staging model after its contract passed, without writing it."""
     return enforce(warehouse(spark, data_dir).model(name), CONTRACTS[name])
+
+
+# Approximate reports -----------------------------------------------------------------------------
+
+def approx_seller_lead_time_percentiles(spark, data_dir, min_shipments: int = analysis.MIN_SHIPMENTS):
+    wh = warehouse(spark, data_dir)
+    return approx.approx_seller_lead_time_percentiles(_lead_times(wh), wh.dim_seller, min_shipments)
+
+
+def approx_market_lead_time_percentiles(spark, data_dir):
+    return approx.approx_market_lead_time_percentiles(_lead_times(warehouse(spark, data_dir)))
+
+
+def approx_cohort_retention(spark, data_dir, start: str = analysis.COHORT_START):
+    return approx.approx_cohort_retention(warehouse(spark, data_dir).fact_orders, start)
+
+
+def approx_buyers_by_state(spark, data_dir):
+    wh = warehouse(spark, data_dir)
+    return approx.approx_buyers_by_state(wh.stg_orders, wh.stg_customers)
+
+
+def approx_heavy_sellers(spark, data_dir):
+    return approx.approx_heavy_sellers(RawTables.from_parquet(prepare(spark), data_dir)["order_items"])
