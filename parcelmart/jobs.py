@@ -8,6 +8,7 @@ table under the session's warehouse folder, returning the stored table.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,57 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators.contracts import enforce, key_violations, length_report, null_counts
 from .plans import analysis, approx, checks, delivery, profiling
 from .plans.staging import CONTRACTS
-from .plans.warehouse import PublishedWarehouse, Warehouse
+from .plans.warehouse import MaterializedWarehouse, PublishedWarehouse, Warehouse
 from .session import prepare
-from .sources.raw import RawTables
+from .sources.raw import RAW_COLUMNS, RawTables
 from .sources.store import WarehouseStore, default_root
 
 
+_SHARED: dict[tuple, Warehouse] = {}
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """(path, size, modification time) of every raw file: a listing, no data is read."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    entries = []
+    for table in RAW_COLUMNS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            entries.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 def warehouse(spark: SparkSession, data_dir: str, loaded_at=None) -> Warehouse:
-    """A lazily built warehouse over the raw tables in ``data_dir``."""
-    return Warehouse.from_parquet(prepare(spark), data_dir, loaded_at)
+    """A lazily built warehouse over the raw tables in ``data_dir``.
+
+    Without an injected build time, reports in one session share one build
+    per raw folder listing: each mart is computed once, stored under the
+    session's checkpoint folder and read back by every report.  A changed
+    listing (new or rewritten raw files) starts a new build.
+    """
+    spark = prepare(spark)
+    if loaded_at is not None:
+        return Warehouse.from_parquet(spark, data_dir, loaded_at)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _fingerprint(spark, data_dir))
+    if key not in _SHARED:
+        _SHARED.clear()
+        folder = f"{model_scratch(spark)}/{uuid.uuid4().hex}"
+        _SHARED[key] = MaterializedWarehouse(RawTables.from_parquet(spark, data_dir), folder)
+    return _SHARED[key]
+
+
+def model_scratch(spark: SparkSession) -> str:
+    """Shared folder for stored intermediate marts: the session's checkpoint folder if named,
+    else a folder under its warehouse root."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = named.rstrip("/") if named else f"{default_root(spark)}/_intermediate"
+    return f"{base}/parcelmart-models"
 
 
 def _publish(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

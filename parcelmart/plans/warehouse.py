@@ -76,28 +76,32 @@ class Warehouse:
     # marts
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return marts.dim_customer(self.stg_customers, self.stg_orders, self.loaded_at)
+        return self._keep("dim_customer", marts.dim_customer(self.stg_customers, self.stg_orders, self.loaded_at))
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return marts.dim_seller(self.stg_sellers, self.loaded_at)
+        return self._keep("dim_seller", marts.dim_seller(self.stg_sellers, self.loaded_at))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return marts.dim_product(self.stg_products, self.stg_product_category_translation, self.loaded_at)
+        return self._keep("dim_product", marts.dim_product(self.stg_products, self.stg_product_category_translation, self.loaded_at))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return marts.dim_date(self.stg_orders, self.stg_order_items, self.loaded_at)
+        return self._keep("dim_date", marts.dim_date(self.stg_orders, self.stg_order_items, self.loaded_at))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return marts.fact_orders(self.stg_orders, self.stg_customers, self.dim_customer, self.loaded_at)
+        return self._keep("fact_orders", marts.fact_orders(self.stg_orders, self.stg_customers, self.dim_customer, self.loaded_at))
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return marts.fact_order_items(self.stg_order_items, self.fact_orders, self.dim_seller,
-                                      self.dim_product, self.loaded_at)
+        return self._keep("fact_order_items", marts.fact_order_items(
+            self.stg_order_items, self.fact_orders, self.dim_seller, self.dim_product, self.loaded_at))
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Hook for subclasses that store a mart once it is built; here marts stay lazy."""
+        return df
 
     def model(self, name: str) -> DataFrame:
         if name not in STAGING_MODELS + MART_MODELS:
@@ -109,6 +113,26 @@ class Warehouse:
         return enforce(self.model(name), staging.CONTRACTS[name])
 
 
+class MaterializedWarehouse(Warehouse):
+    """A warehouse whose marts are written once to ``folder`` and read back.
+
+    Reports that share it read each mart from storage instead of recomputing
+    its joins and keys, and the stored marts cut the lineage, so a lost
+    executor re-reads files rather than replaying the build.  ``folder``
+    should be shared storage, such as a folder under the session's
+    checkpoint directory.
+    """
+
+    def __init__(self, raw: RawTables, folder: str, loaded_at=None):
+        super().__init__(raw, loaded_at)
+        self.folder = folder.rstrip("/")
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
 class PublishedWarehouse(Warehouse):
     """A warehouse whose models are read back from a store as they are written.
 
