@@ -1,20 +1,21 @@
 """Table contracts Spark does not enforce: primary keys, NOT NULL and text limits.
 
 Parquet tables accept neither a primary key nor a length-limited text type,
-and a declared NOT NULL admits NULLs, so each rule is an explicit job.  The
-report functions are lazy DataFrames; :func:`enforce` runs them and raises
-before a table is published.
-
-Key checks group by the key (one shuffle, with map-side partial counts);
-NULL and length checks are a single global aggregate, so both stay
-distributed however large the table is.  Only violations, capped to a
-handful of examples, ever reach the driver.
+and a declared NOT NULL admits NULLs, so each rule is checked explicitly.
+The report functions are lazy DataFrames; :func:`enforce` checks every rule
+of a table in one job and raises before the table is published.
+
+Key checks group by the key (one shuffle, with map-side partial counts),
+and NULL and length counts ride along in the same aggregate, so the check
+stays distributed however large the table is.  Only violations, capped to
+a handful of examples, ever reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,24 +85,39 @@ def length_report(df: DataFrame, limits: Mapping[str, int], table: str) -> DataF
                           "r.longest", "r.violations")
 
 
+def contract_summary(df: DataFrame, contract: TableContract) -> DataFrame:
+    """One row of breach counts: bad keys, NULLs per required column, over-long values per column.
+
+    Grouping by the key (partially aggregated map-side) carries the NULL and
+    length counts along, and a second, tiny aggregate rolls the groups up, so
+    all rules are checked in a single job.
+    """
+    parts = [F.col(c).cast("string") for c in contract.key]
+    any_null = reduce(lambda a, b: a | b, [p.isNull() for p in parts])
+    text = parts[0] if len(parts) == 1 else F.concat_ws("-", *parts)
+    key = F.when(any_null, F.lit(None)).otherwise(blind(text) if contract.blind_key else text)
+    measures = {f"null:{c}": F.col(c).isNull() for c in contract.not_null}
+    measures.update({f"length>{n}:{c}": F.char_length(F.col(c)) > n for c, n in contract.max_length.items()})
+    per_key = df.groupBy(key.alias("_k")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(cond).alias(name) for name, cond in measures.items()])
+    bad_key = F.col("_k").isNull() | (F.col("_rows") > 1)
+    return per_key.agg(F.count_if(bad_key).alias("bad_keys"),
+                       *[F.coalesce(F.sum(F.col(f"`{name}`")), F.lit(0)).alias(name) for name in measures])
+
+
 def enforce(df: DataFrame, contract: TableContract, examples: int = 5) -> DataFrame:
-    """Run the contract's checks and raise :class:`ContractViolation` on any breach.
+    """Run the contract's checks (one job) and raise :class:`ContractViolation` on any breach.
 
-    Returns ``df`` unchanged so the call can sit in a build chain.
+    Returns ``df`` unchanged so the call can sit in a build chain.  Example
+    offending keys are fetched only when the key rule is broken.
     """
+    summary = contract_summary(df, contract).first().asDict()
     problems: list[str] = []
-    bad_keys = key_violations(df, contract.key, contract.table, contract.blind_key).take(examples)
-    if bad_keys:
+    if summary.pop("bad_keys"):
+        bad_keys = key_violations(df, contract.key, contract.table, contract.blind_key).take(examples)
         shown = ", ".join(f"{r.key_value!r} x{r.occurrences}" for r in bad_keys)
         problems.append(f"key ({', '.join(contract.key)}) is NULL or repeated: {shown}")
-    checks = []
-    if contract.not_null:
-        checks += [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in contract.not_null]
-    for c, limit in contract.max_length.items():
-        checks.append(F.count_if(F.char_length(F.col(c)) > limit).alias(f"length>{limit}:{c}"))
-    if checks:
-        row = df.agg(*checks).first().asDict()
-        problems += [f"{name} in {count} rows" for name, count in row.items() if count]
+    problems += [f"{name} in {count} rows" for name, count in summary.items() if count]
     if problems:
         raise ContractViolation(f"{contract.table}: " + "; ".join(problems))
     return df

@@ -8,6 +8,7 @@ test oracle only; the jobs themselves are Spark DataFrame plans.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
@@ -24,8 +25,16 @@ def models_sql() -> str:
     return (_HERE / f"{_MODELS}.sql").read_text()
 
 
+def _body(name: str) -> str:
+    """A statement's text, with ``{other_report}`` placeholders replaced by those statements."""
+    text = (_HERE / f"{name}.sql").read_text()
+    for other in re.findall(r"\{(\w+)\}", text):
+        text = text.replace("{" + other + "}", _body(other).strip().rstrip(";"))
+    return text
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB statement of report ``name``, with the model CTEs in front."""
-    body = (_HERE / f"{name}.sql").read_text()
+    body = _body(name)
     models = (_HERE / f"{_MODELS}.sql").read_text()
     return f"WITH\n{models}\nSELECT * FROM (\n{body}\n) AS report"
