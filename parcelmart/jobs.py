@@ -61,6 +61,12 @@ def warehouse(spark: SparkSession, data_dir: str, loaded_at=None) -> Warehouse:
     return _SHARED[key]
 
 
+def marts(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The shared warehouse with every mart stored (built once per session and raw listing)."""
+    wh = warehouse(spark, data_dir)
+    return wh.build() if isinstance(wh, MaterializedWarehouse) else wh
+
+
 def model_scratch(spark: SparkSession) -> str:
     """Shared folder for stored intermediate marts: the session's checkpoint folder if named,
     else a folder under its warehouse root."""
@@ -73,10 +79,7 @@ def _publish(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Build, check and write the named models in order; return the last one as stored."""
     spark = prepare(spark)
     wh = PublishedWarehouse(RawTables.from_parquet(spark, data_dir), WarehouseStore(spark, default_root(spark)))
-    stored = None
-    for name in names:
-        stored = wh.publish(name)
-    return stored
+    return wh.publish_all(names)[names[-1]]
 
 
 # Staging ----------------------------------------------------------------------------
@@ -158,42 +161,42 @@ def fact_order_items(spark, data_dir):
 # Checks -----------------------------------------------------------------------------------
 
 def check_dim_customer(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return checks.check_dim_customer(wh.dim_customer, wh.stg_customers)
 
 
 def check_dim_date(spark, data_dir):
-    return checks.check_dim_date(warehouse(spark, data_dir).dim_date)
+    return checks.check_dim_date(marts(spark, data_dir).dim_date)
 
 
 def check_dim_product(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return checks.check_dim_product(wh.dim_product, wh.stg_products, wh.stg_product_category_translation)
 
 
 def check_dim_seller(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return checks.check_dim_seller(wh.dim_seller, wh.stg_sellers)
 
 
 def check_fact_orders(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return checks.check_fact_orders(wh.fact_orders, wh.stg_orders, wh.dim_customer, wh.dim_date)
 
 
 def check_fact_order_items(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return checks.check_fact_order_items(wh.fact_order_items, wh.stg_order_items, wh.fact_orders,
                                          wh.dim_seller, wh.dim_product, wh.dim_date)
 
 
 def check_item_orphan_rows(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return checks.check_item_orphan_rows(wh.fact_order_items, wh.dim_date)
 
 
 def check_item_measures(spark, data_dir):
-    return checks.check_item_measures(warehouse(spark, data_dir).fact_order_items)
+    return checks.check_item_measures(marts(spark, data_dir).fact_order_items)
 
 
 def validate_checks(wh: Warehouse) -> DataFrame:
@@ -218,10 +221,7 @@ def validate_warehouse(spark, data_dir):
     spark = prepare(spark)
     store = WarehouseStore(spark, default_root(spark))
     wh = PublishedWarehouse(RawTables.from_parquet(spark, data_dir), store)
-    for name in ("stg_customers", "stg_sellers", "stg_orders", "stg_order_items", "stg_products",
-                 "stg_product_category_translation", "dim_customer", "dim_seller", "dim_product", "dim_date",
-                 "fact_orders", "fact_order_items"):
-        wh.publish(name)
+    wh.publish_all()
     return store.write(validate_checks(wh), "marts", "validation_report")
 
 
@@ -232,20 +232,20 @@ def _lead_times(wh: Warehouse) -> DataFrame:
 
 
 def seller_lead_times(spark, data_dir):
-    return _lead_times(warehouse(spark, data_dir))
+    return _lead_times(marts(spark, data_dir))
 
 
 def seller_lead_time_percentiles(spark, data_dir, min_shipments: int = analysis.MIN_SHIPMENTS):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return analysis.seller_lead_time_percentiles(_lead_times(wh), wh.dim_seller, min_shipments)
 
 
 def market_lead_time_percentiles(spark, data_dir):
-    return analysis.market_lead_time_percentiles(_lead_times(warehouse(spark, data_dir)))
+    return analysis.market_lead_time_percentiles(_lead_times(marts(spark, data_dir)))
 
 
 def seller_lead_time_vs_market(spark, data_dir, min_shipments: int = analysis.MIN_SHIPMENTS):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     lt = _lead_times(wh)
     return analysis.seller_lead_time_vs_market(
         analysis.seller_lead_time_percentiles(lt, wh.dim_seller, min_shipments),
@@ -253,15 +253,15 @@ def seller_lead_time_vs_market(spark, data_dir, min_shipments: int = analysis.MI
 
 
 def customer_first_purchase(spark, data_dir):
-    return analysis.customer_first_purchase(warehouse(spark, data_dir).fact_orders)
+    return analysis.customer_first_purchase(marts(spark, data_dir).fact_orders)
 
 
 def customer_order_months(spark, data_dir):
-    return analysis.customer_order_months(warehouse(spark, data_dir).fact_orders)
+    return analysis.customer_order_months(marts(spark, data_dir).fact_orders)
 
 
 def cohort_retention(spark, data_dir, start: str = analysis.COHORT_START):
-    fo = warehouse(spark, data_dir).fact_orders
+    fo = marts(spark, data_dir).fact_orders
     return analysis.cohort_retention(analysis.customer_first_purchase(fo), analysis.customer_order_months(fo),
                                      start)
 
@@ -271,7 +271,7 @@ def cohort_retention_wide(spark, data_dir, start: str = analysis.COHORT_START):
 
 
 def daily_delivery_metrics(spark, data_dir, start: str = analysis.TREND_START):
-    return analysis.daily_delivery_metrics(warehouse(spark, data_dir).fact_orders, start)
+    return analysis.daily_delivery_metrics(marts(spark, data_dir).fact_orders, start)
 
 
 def rolling_delivery_trends(spark, data_dir, start: str = analysis.TREND_START):
@@ -281,7 +281,7 @@ def rolling_delivery_trends(spark, data_dir, start: str = analysis.TREND_START):
 # Delivery diagnostics ----------------------------------------------------------------------
 
 def lifecycle_stage_gaps(spark, data_dir):
-    return delivery.lifecycle_stage_gaps(warehouse(spark, data_dir).fact_orders)
+    return delivery.lifecycle_stage_gaps(marts(spark, data_dir).fact_orders)
 
 
 def zip_centroids(spark, data_dir):
@@ -289,22 +289,22 @@ def zip_centroids(spark, data_dir):
 
 
 def delivery_by_route(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return delivery.delivery_by_route(wh.fact_order_items, wh.fact_orders, wh.dim_seller, wh.stg_customers,
                                       delivery.zip_centroids(wh.raw["geolocation"]))
 
 
 def top_sellers_by_category(spark, data_dir, n: int = delivery.TOP_SELLERS):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return delivery.top_sellers_by_category(wh.fact_order_items, wh.dim_product, wh.dim_seller, n)
 
 
 def late_stage_attribution(spark, data_dir):
-    return delivery.late_stage_attribution(warehouse(spark, data_dir).fact_orders)
+    return delivery.late_stage_attribution(marts(spark, data_dir).fact_orders)
 
 
 def order_delivery_status(spark, data_dir):
-    return delivery.order_delivery_status(warehouse(spark, data_dir).fact_orders)
+    return delivery.order_delivery_status(marts(spark, data_dir).fact_orders)
 
 
 def monthly_on_time_rate(spark, data_dir):
@@ -312,13 +312,13 @@ def monthly_on_time_rate(spark, data_dir):
 
 
 def seller_delivery_scorecard(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return delivery.seller_delivery_scorecard(wh.fact_order_items, wh.fact_orders, wh.dim_seller,
                                               _lead_times(wh))
 
 
 def category_delivery_times(spark, data_dir):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return delivery.category_delivery_times(wh.fact_order_items, wh.dim_product,
                                             delivery.order_delivery_status(wh.fact_orders), wh.fact_orders)
 
@@ -334,7 +334,7 @@ def payment_reconciliation(spark, data_dir):
 
 
 def busiest_purchase_days(spark, data_dir, n: int = delivery.BUSIEST_DAYS):
-    return delivery.busiest_purchase_days(warehouse(spark, data_dir).fact_orders, n)
+    return delivery.busiest_purchase_days(marts(spark, data_dir).fact_orders, n)
 
 
 # Profiles --------------------------------------------------------------------------------------
@@ -382,16 +382,16 @@ def staged(spark, data_dir, name: str) -> DataFrame:
 # Approximate reports -----------------------------------------------------------------------------
 
 def approx_seller_lead_time_percentiles(spark, data_dir, min_shipments: int = analysis.MIN_SHIPMENTS):
-    wh = warehouse(spark, data_dir)
+    wh = marts(spark, data_dir)
     return approx.approx_seller_lead_time_percentiles(_lead_times(wh), wh.dim_seller, min_shipments)
 
 
 def approx_market_lead_time_percentiles(spark, data_dir):
-    return approx.approx_market_lead_time_percentiles(_lead_times(warehouse(spark, data_dir)))
+    return approx.approx_market_lead_time_percentiles(_lead_times(marts(spark, data_dir)))
 
 
 def approx_cohort_retention(spark, data_dir, start: str = analysis.COHORT_START):
-    return approx.approx_cohort_retention(warehouse(spark, data_dir).fact_orders, start)
+    return approx.approx_cohort_retention(marts(spark, data_dir).fact_orders, start)
 
 
 def approx_buyers_by_state(spark, data_dir):

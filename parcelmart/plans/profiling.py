@@ -2,7 +2,7 @@
 
 Each profile is one distributed aggregate per table (all columns at once),
 stacked into long form, and the per-table results are unioned into a single
-plan, so a whole-layer profile is one Spark job over the raw tables.
+plan; the whole-layer profile reduces every column to a value histogram.
 """
 
 from __future__ import annotations
@@ -97,25 +97,31 @@ def profile_casing_variants(df: DataFrame, column: str, lower_name: str) -> Data
 
 
 def profile_raw_layer(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw column: rows, NULLs, empties, blanks, distinct values and length range."""
-    fields = {"row_count": "long", "null_count": "long", "empty_count": "long", "blank_count": "long",
-              "distinct_count": "long", "min_length": "int", "max_length": "int"}
-    frames = []
+    """Per raw column: rows, NULLs, empties, blanks, distinct values and length range.
+
+    Every value of every table is exploded into (table, column, value) and
+    counted once per distinct value, partially aggregated map-side; each
+    column's statistics then come from its value histogram.  Two shuffles
+    profile the whole layer, however many tables and columns it has.
+    """
+    cells = []
     for t, df in tables.items():
-        aggs = []
-        for c in df.columns:
-            v = F.col(c)
-            aggs += [
-                F.count(F.lit(1)).alias(f"{c}__row_count"),
-                F.count_if(v.isNull()).alias(f"{c}__null_count"),
-                F.count_if(v == F.lit("")).alias(f"{c}__empty_count"),
-                F.count_if(F.trim(v) == F.lit("")).alias(f"{c}__blank_count"),
-                F.count_distinct(v).alias(f"{c}__distinct_count"),
-                F.min(F.char_length(v)).alias(f"{c}__min_length"),
-                F.max(F.char_length(v)).alias(f"{c}__max_length"),
-            ]
-        frames.append(_stack(df.agg(*aggs), t, df.columns, fields))
-    return _union(frames)
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])
+        cells.append(df.select(F.lit(t).alias("table_name"), F.explode(pairs).alias("cell")))
+    histogram = (_union(cells).groupBy("table_name", "cell.column_name", "cell.value")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    v, n = F.col("value"), F.col("n")
+    return histogram.groupBy("table_name", "column_name").agg(
+        F.sum(n).alias("row_count"),
+        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("null_count"),
+        F.coalesce(F.sum(F.when(v == F.lit(""), n)), F.lit(0)).alias("empty_count"),
+        F.coalesce(F.sum(F.when(F.trim(v) == F.lit(""), n)), F.lit(0)).alias("blank_count"),
+        F.count(v).alias("distinct_count"),
+        F.min(F.char_length(v)).cast("int").alias("min_length"),
+        F.max(F.char_length(v)).cast("int").alias("max_length"),
+    ).select("table_name", "column_name", F.col("row_count").cast("long"), F.col("null_count").cast("long"),
+             F.col("empty_count").cast("long"), F.col("blank_count").cast("long"),
+             F.col("distinct_count").cast("long"), "min_length", "max_length")
 
 
 def raw_tables(raw) -> dict[str, DataFrame]:

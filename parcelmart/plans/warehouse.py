@@ -10,6 +10,8 @@ build timestamp.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ from . import marts, staging
 STAGING_MODELS = ("stg_customers", "stg_sellers", "stg_orders", "stg_order_items", "stg_products",
                   "stg_product_category_translation")
 MART_MODELS = ("dim_customer", "dim_seller", "dim_product", "dim_date", "fact_orders", "fact_order_items")
+BUILD_WAVES = (STAGING_MODELS, ("dim_customer", "dim_seller", "dim_product", "dim_date"), ("fact_orders",),
+               ("fact_order_items",))
 
 
 def build_stamp(loaded_at: _dt.datetime | str | None = None) -> Column:
@@ -127,11 +131,24 @@ class MaterializedWarehouse(Warehouse):
         super().__init__(raw, loaded_at)
         self.folder = folder.rstrip("/")
 
+        self._built = False
+        self._lock = threading.Lock()
+
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def build(self, parallel: int = 4) -> "MaterializedWarehouse":
+        """Store every mart once, building the models of each lineage wave concurrently."""
+        with self._lock:
+            if not self._built:
+                with ThreadPoolExecutor(max_workers=parallel) as pool:
+                    for wave in BUILD_WAVES[1:]:
+                        list(pool.map(self.model, wave))
+                self._built = True
+        return self
+
 
 class PublishedWarehouse(Warehouse):
     """A warehouse whose models are read back from a store as they are written.
@@ -155,6 +172,23 @@ class PublishedWarehouse(Warehouse):
         return stored
 
 
+    def publish_all(self, names=STAGING_MODELS + MART_MODELS, parallel: int = 4) -> dict[str, DataFrame]:
+        """Publish ``names`` in lineage waves; models of one wave are built concurrently.
+
+        Staging tables are independent, and so are the four dimensions once
+        staging is written; the order fact precedes the line fact.  Spark runs
+        the concurrent jobs side by side, which keeps the cluster busy while
+        small models are written.
+        """
+        stored: dict[str, DataFrame] = {}
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for wave in BUILD_WAVES:
+                todo = [n for n in wave if n in names]
+                for name, df in zip(todo, pool.map(self.publish, todo)):
+                    stored[name] = df
+        return stored
+
+
 def _require_no_nulls(df: DataFrame, column: str) -> None:
     from ..operators.contracts import ContractViolation
 
@@ -171,9 +205,9 @@ def build_warehouse(raw: RawTables, store: WarehouseStore, loaded_at=None) -> Da
     part-way, rebuilds the same rows.
     """
     wh = PublishedWarehouse(raw, store, loaded_at or _dt.datetime.now())
+    stored = wh.publish_all()
     rows = []
     for name in STAGING_MODELS + MART_MODELS:
-        stored = wh.publish(name)
         layer = "staging" if name in STAGING_MODELS else "marts"
-        rows.append((layer, name, stored.count()))
+        rows.append((layer, name, stored[name].count()))
     return raw.spark.createDataFrame(rows, "layer string, model string, row_count bigint")
