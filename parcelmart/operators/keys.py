@@ -34,6 +34,9 @@ _RANGE = "_key_range"
 _OFFSET = "_key_offset"
 _ROWS = "_key_rows"
 _SAMPLES_PER_RANGE = 16
+# Upper bound on ranges: the lookup is a CASE tree with one comparison per
+# bound, which stays inside generated code up to a few thousand bounds.
+MAX_RANGES = 4096
 
 
 def _literal(value, dtype: T.DataType) -> Column:
@@ -78,11 +81,11 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str], ranges: int
 
     ``order_by`` must be unique over ``df`` (the staging contracts guarantee it
     for natural keys) and free of NULLs.  ``ranges`` defaults to the session's
-    shuffle partition count.  Bounds only steer balance, never correctness,
+    shuffle partition count, capped at :data:`MAX_RANGES`.  Bounds only steer balance, never correctness,
     so ``sample_from`` may name a cheaper frame with the same key columns (the
     staged table the rows come from) to keep the sampling job off the joins.
     """
-    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = min(ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     bounds = range_bounds(sample_from if sample_from is not None else df, order_by, n)
     types = {f.name: f.dataType for f in df.schema.fields}
     struct = F.struct(*[F.col(c) for c in order_by])

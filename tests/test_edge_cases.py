@@ -1,7 +1,9 @@
 """Small hand-built inputs with known answers."""
 
+import bisect
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.numeric import ratio_half_away
 from parcelmart.functions.time import whole_days, whole_hours
-from parcelmart.operators.keys import with_dense_key
+from parcelmart.operators.keys import range_bounds, with_dense_key
 from parcelmart.operators.percentiles import rank_rule_percentiles
 from parcelmart.plans import analysis, delivery, profiling
 from parcelmart.plans.warehouse import Warehouse
@@ -214,3 +216,18 @@ def test_payment_reconciliation_statuses(spark):
            delivery.payment_reconciliation(wh.stg_orders, wh.stg_order_items, wh.raw["order_payments"]).collect()}
     assert got == {"1": ("match", 2), "2": ("mismatch", 1), "3": ("no_payments", 0), "4": ("no_payments", 0),
                    "5": ("no_items", 1)}
+
+
+def test_dense_keys_on_a_hot_timestamp_stay_dense_and_balanced(spark):
+    # A third of all orders share one purchase instant; the rest are spread out.
+    hot = dt.datetime(2017, 11, 24, 10, 0, 0)
+    rows = [(hot, f"o{i:06d}") for i in range(1000)]
+    rows += [(hot + dt.timedelta(minutes=i), f"p{i:06d}") for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, id string").repartition(3)
+    keyed = with_dense_key(df, "sk", ["t", "id"], ranges=8)
+    got = sorted((r.t, r.id, r.sk) for r in keyed.collect())
+    assert [sk for _, _, sk in got] == list(range(1, len(rows) + 1))
+    bounds = range_bounds(df, ["t", "id"], 8)
+    per_range = Counter(bisect.bisect_right(bounds, (t, i)) for t, i, _ in got)
+    # The hot instant is split across ranges: no range holds much more than its share.
+    assert len(bounds) >= 6 and max(per_range.values()) <= 2 * len(rows) / 8
