@@ -64,10 +64,12 @@ class VersionedTable:
         return f"{self.base}/_current"
 
     def current(self) -> str | None:
-        try:
-            rows = self.store.spark.read.text(self._pointer()).collect()
-        except Exception:
+        """Path of the current version, or None before the first commit."""
+        spark = self.store.spark
+        path = spark._jvm.org.apache.hadoop.fs.Path(self._pointer())
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
             return None
+        rows = spark.read.text(self._pointer()).collect()
         return rows[0].value if rows else None
 
     def read(self) -> DataFrame:
