@@ -1,0 +1 @@
+"""Reusable DataFrame operators: dense keys, rank-rule percentiles, table contracts, sketches."""

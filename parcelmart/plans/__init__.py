@@ -1,0 +1 @@
+"""Warehouse models, checks, reports and their plain-SQL reference statements."""

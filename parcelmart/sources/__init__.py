@@ -1,0 +1 @@
+"""Landing and storage: raw table schemas, CSV loaders, the layered Parquet store."""

@@ -1,4 +1,7 @@
-"""Small hand-built inputs with known answers."""
+"""Small hand-built inputs with known answers.
+
+Every order, customer, product and payment row here is made up for the tests.
+"""
 
 import bisect
 import datetime as dt

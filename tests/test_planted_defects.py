@@ -1,5 +1,7 @@
 """A healthy warehouse gives all-zero checks, which a broken check would too; so every
-contract and check is also run against a deliberately planted defect."""
+contract and check is also run against a deliberately planted defect.
+
+The defects are made up for the tests: rows duplicated, removed or nulled on purpose."""
 
 import pytest
 from pyspark.sql import functions as F
