@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.contracts import enforce, key_violations, length_report, null_counts
-from .plans import analysis, approx, checks, delivery, profiling
+from .plans import analysis, approx, checks, delivery, profiling, sites
 from .plans.staging import CONTRACTS
 from .plans.warehouse import MaterializedWarehouse, PublishedWarehouse, Warehouse
 from .session import prepare
@@ -401,3 +401,12 @@ def approx_buyers_by_state(spark, data_dir):
 
 def approx_heavy_sellers(spark, data_dir):
     return approx.approx_heavy_sellers(RawTables.from_parquet(prepare(spark), data_dir)["order_items"])
+
+
+# Fulfilment sites ----------------------------------------------------------------------------------
+
+def warehouse_site_clusters(spark, data_dir, k: int = sites.SITES):
+    """k candidate fulfilment sites from order-weighted customer zip centroids."""
+    wh = marts(spark, data_dir)
+    points = sites.demand_points(wh.fact_orders, wh.stg_customers, delivery.zip_centroids(wh.raw["geolocation"]))
+    return sites.warehouse_site_clusters(points, k)

@@ -62,7 +62,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float, slack: float) -> D
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, k), "item string, estimate long, is_total boolean")
     merged = summaries.groupBy("is_total", "item").agg(F.sum("estimate").alias("estimate"))
-    total = merged.where("is_total").agg(F.sum("estimate").alias("_n"))
+    rows = merged.where("is_total").agg(F.sum("estimate").alias("_n")).select("_n").scalar()
     items = merged.where(~F.col("is_total")).select("item", "estimate")
-    threshold = F.col("_n") * F.lit(support) - F.col("_n") / F.lit(k + 1)
-    return items.crossJoin(F.broadcast(total)).where(F.col("estimate") >= threshold).select("item", "estimate")
+    threshold = rows * F.lit(support) - rows / F.lit(k + 1)
+    return items.where(F.col("estimate") >= threshold).select("item", "estimate")

@@ -57,9 +57,10 @@ def market_lead_time_percentiles(lead_times: DataFrame) -> DataFrame:
 def seller_lead_time_vs_market(seller_pct: DataFrame, market_pct: DataFrame) -> DataFrame:
     """Seller percentiles beside the market's, with seller-minus-market gaps (positive is slower).
 
-    The market side is a single aggregate row, so broadcasting it is bounded.
+    The market side is a single aggregate row; its values enter as scalar
+    subqueries, evaluated once.
     """
-    joined = seller_pct.crossJoin(F.broadcast(market_pct))
+    joined = seller_pct.select("*", *[market_pct.select(c).scalar().alias(c) for c in market_pct.columns])
     gaps = [(F.col(f"p{p}") - F.col(f"market_p{p}")).alias(f"p{p}_vs_market") for p in DEFAULT_PERCENTS]
     return joined.select(
         "seller_id", "total_shipments", *[f"p{p}" for p in DEFAULT_PERCENTS],

@@ -1,7 +1,7 @@
 """Post-build checks of the marts: grain, reconciliation, NULL rules, orphans, ranges.
 
 Every check returns one row of counts (except the orphan-row listing), built
-from a few distributed aggregates joined as one-row frames.  Orphan tests
+from a few distributed aggregates combined through scalar subqueries.  Orphan tests
 against the calendar broadcast its keys: the calendar has one row per day
 spanned, a size set by the date range rather than by data volume.  Orphan
 tests against other facts and dimensions are left joins on de-duplicated
@@ -14,8 +14,6 @@ expected, passed) rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,13 @@ def _nulls(c: str) -> Column:
     return F.count_if(F.col(c).isNull())
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Join single-row aggregates side by side."""
-    return reduce(lambda a, b: a.crossJoin(b), frames)
+def _one_row(base: DataFrame, other: DataFrame) -> DataFrame:
+    """A one-row aggregate with the columns of another one-row aggregate attached.
+
+    The other side's values are scalar subqueries, which Spark merges and
+    evaluates once; no join is involved.
+    """
+    return base.select("*", *[other.select(c).scalar().alias(c) for c in other.columns])
 
 
 def check_dim_customer(dim: DataFrame, stg_customers: DataFrame) -> DataFrame:

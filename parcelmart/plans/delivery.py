@@ -135,7 +135,7 @@ def late_stage_attribution(fact_orders: DataFrame) -> DataFrame:
     """For each late order, the stage furthest above its median duration (ties: earlier stage).
 
     Medians use the rank rule over all eligible orders (all three stage
-    times present); the three medians form one broadcast row.
+    times present); the three medians enter as scalar subqueries.
     """
     eligible = fact_orders.where(F.col("order_approved_at").isNotNull()
                                  & F.col("order_delivered_carrier_date").isNotNull()
@@ -145,7 +145,7 @@ def late_stage_attribution(fact_orders: DataFrame) -> DataFrame:
                                for name, _, _ in STAGES])
     late = eligible.where(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
     hours = late.select("order_id", *[whole_hours(a, b).alias(f"{name}_hours") for name, a, b in STAGES])
-    scored = hours.crossJoin(F.broadcast(median_row))
+    scored = hours.select("*", *[median_row.select(c).scalar().alias(c) for c in median_row.columns])
     excess = {name: F.col(f"{name}_hours") - F.col(f"_m_{name}") for name, _, _ in STAGES}
     top = F.greatest(*excess.values())
     stage = F.when(excess["approval"] == top, F.lit("approval")).when(
