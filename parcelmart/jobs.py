@@ -8,6 +8,7 @@ table under the session's warehouse folder, returning the stored table.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from functools import reduce
 
@@ -23,6 +24,7 @@ from .sources.store import WarehouseStore, default_root
 
 
 _SHARED: dict[tuple, Warehouse] = {}
+_SHARED_LOCK = threading.Lock()
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
@@ -54,11 +56,12 @@ def warehouse(spark: SparkSession, data_dir: str, loaded_at=None) -> Warehouse:
     if loaded_at is not None:
         return Warehouse.from_parquet(spark, data_dir, loaded_at)
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _fingerprint(spark, data_dir))
-    if key not in _SHARED:
-        _SHARED.clear()
-        folder = f"{model_scratch(spark)}/{uuid.uuid4().hex}"
-        _SHARED[key] = MaterializedWarehouse(RawTables.from_parquet(spark, data_dir), folder)
-    return _SHARED[key]
+    with _SHARED_LOCK:
+        if key not in _SHARED:
+            _SHARED.clear()
+            folder = f"{model_scratch(spark)}/{uuid.uuid4().hex}"
+            _SHARED[key] = MaterializedWarehouse(RawTables.from_parquet(spark, data_dir), folder)
+        return _SHARED[key]
 
 
 def marts(spark: SparkSession, data_dir: str) -> Warehouse:
