@@ -65,9 +65,17 @@ def _staged(spark, source_dir, files_per_batch) -> DataFrame:
 
 def daily_delivery_metrics_stream(spark: SparkSession, source_dir: str, sink: VersionedTable, checkpoint: str,
                                   start: str = TREND_START, files_per_batch: int = 1,
-                                  available_now: bool = True) -> StreamingQuery:
-    """Keep per-day delivered-order counts and day sums current in ``sink``."""
+                                  available_now: bool = True,
+                                  customers: DataFrame | None = None) -> StreamingQuery:
+    """Keep per-day delivered-order counts and day sums current in ``sink``.
+
+    With ``customers`` (a static staged customer table), orders whose
+    customer is unknown are skipped, as the order fact skips them, so the
+    stream ends equal to the batch report over the order fact.
+    """
     orders = _staged(spark, source_dir, files_per_batch)
+    if customers is not None:
+        orders = orders.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
     delivered = orders.where(F.col("order_delivered_customer_date").isNotNull()
                              & (F.col("order_purchase_timestamp") >= F.lit(start).cast("timestamp_ntz")))
     sums = delivered.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date")).agg(
