@@ -102,3 +102,23 @@ def test_heavy_sellers_bounds(spark, folder):
             assert seller in got
     for seller, est in got.items():
         assert lines[seller] >= 0.009 * n and abs(est - lines[seller]) <= 0.001 * n
+
+
+def test_misra_gries_bounds_hold_when_counters_are_pruned(spark):
+    from parcelmart.operators.sketches import heavy_hitters
+
+    # Made-up items: one holds a third of the rows, a few hold 5-8%, many are rare.
+    rows = ["hot"] * 3000 + [f"mid{i}" for i in range(4) for _ in range(450 + 100 * i)]
+    rows += [f"rare{i}" for i in range(2400) for _ in range(1)]
+    rows += [f"tail{i % 300}" for i in range(1000)]
+    truth = Counter(rows)
+    n = len(rows)
+    df = spark.createDataFrame([(r,) for r in rows], "seller_id string").repartition(6)
+    support, slack = 0.05, 0.02  # k = 100 counters per partition, far fewer than distinct items
+    got = {r.item: r.estimate for r in heavy_hitters(df, "seller_id", support, slack).collect()}
+    for item, count in truth.items():
+        if count >= support * n:
+            assert item in got
+    for item, est in got.items():
+        assert truth[item] >= (support - slack) * n
+        assert truth[item] - slack * n <= est <= truth[item]
