@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators.contracts import enforce, key_violations, length_report, null_counts
+from .operators.contracts import key_violations, length_report, null_counts
 from .plans import analysis, approx, checks, delivery, profiling, sites
 from .plans.staging import CONTRACTS
 from .plans.warehouse import MaterializedWarehouse, PublishedWarehouse, Warehouse
@@ -377,11 +377,6 @@ def profile_casing_variants(spark, data_dir, table: str = "sellers", column: str
     return profiling.profile_casing_variants(_raw(spark, data_dir)[table], column, lower_name)
 
 
-def staged(spark, data_dir, name: str) -> DataFrame:
-    """A staging model after its contract passed, without writing it."""
-    return enforce(warehouse(spark, data_dir).model(name), CONTRACTS[name])
-
-
 # Approximate reports -----------------------------------------------------------------------------
 
 def approx_seller_lead_time_percentiles(spark, data_dir, min_shipments: int = analysis.MIN_SHIPMENTS):

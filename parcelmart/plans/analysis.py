@@ -177,10 +177,3 @@ def rolling_delivery_trends(daily: DataFrame) -> DataFrame:
 def _tenths_to_decimal(weighted_tenths, count):
     """Round ``weighted_tenths / count`` to whole tenths (halves away from zero) as decimal(10,1)."""
     return (ratio_half_away(weighted_tenths, count, 0, precision=20).cast("decimal(20,1)") / 10).cast("decimal(10,1)")
-
-
-def order_delivery_days(fact_orders: DataFrame) -> DataFrame:
-    """Delivered orders with whole delivery days (helper for the trend and status reports)."""
-    return fact_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
-        "order_id", "order_purchase_timestamp",
-        whole_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"))
