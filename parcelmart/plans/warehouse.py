@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.contracts import enforce
+from ..operators.contracts import TableContract, enforce
 from ..sources.raw import RawTables
 from ..sources.store import WarehouseStore
 from . import marts, staging
@@ -25,6 +25,9 @@ from . import marts, staging
 STAGING_MODELS = ("stg_customers", "stg_sellers", "stg_orders", "stg_order_items", "stg_products",
                   "stg_product_category_translation")
 MART_MODELS = ("dim_customer", "dim_seller", "dim_product", "dim_date", "fact_orders", "fact_order_items")
+# Primary key of each mart, verified on the stored table after it is written.
+MART_KEYS = {"dim_customer": "customer_sk", "dim_seller": "seller_sk", "dim_product": "product_sk",
+             "dim_date": "date_sk", "fact_orders": "order_sk", "fact_order_items": "order_item_sk"}
 BUILD_WAVES = (STAGING_MODELS, ("dim_customer", "dim_seller", "dim_product", "dim_date"), ("fact_orders",),
                ("fact_order_items",))
 
@@ -168,6 +171,9 @@ class PublishedWarehouse(Warehouse):
         if name == "dim_product":
             _require_no_nulls(df, "product_category")
         stored = self.store.write(df, layer, name)
+        if name in MART_KEYS:
+            # Dense keys are unique by construction; this guards the stored table.
+            enforce(stored.select(MART_KEYS[name]), TableContract(name, (MART_KEYS[name],)))
         self.__dict__[name] = stored
         return stored
 
