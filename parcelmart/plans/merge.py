@@ -6,15 +6,17 @@ rows take the incoming values and the merge's build time; identical and
 untouched rows keep theirs, so replaying an extract changes nothing.  Rows
 are never deleted.
 
-Parquet has no in-place MERGE, so the merged table is written as a new
-version folder and the table's current version is switched afterwards; a
-merge stopped part-way leaves the previous version current.
+Parquet has no in-place MERGE.  Small tables (aggregate sinks) are written
+as a new version folder and the current version is switched afterwards, so
+a merge stopped part-way leaves the previous version current.  Large tables
+are partitioned (:class:`PartitionedTable`) and a merge rewrites only the
+partitions its rows touch.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,3 +96,65 @@ def upsert(table: VersionedTable, incoming: DataFrame, key: str | Sequence[str],
         return table.commit(incoming.select(*incoming.columns))
     rows = incoming.drop(LOADED_AT) if loaded_at is not None else incoming
     return table.commit(merge_by_key(table.read(), rows, key, loaded_at))
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by a value derived from each row, merged partition by partition.
+
+    ``partition_of`` maps rows to their partition value (for orders, the
+    purchase month) and must not change for a key.  A merge reads only the
+    partitions the incoming rows touch (partition pruning), merges them by
+    key, stages the result, and replaces just those partitions with a
+    dynamic partition overwrite; untouched partitions are never rewritten.
+    A merge stopped part-way is repaired by replaying it, because merging is
+    idempotent.
+    """
+
+    def __init__(self, spark, path: str, partition_column: str, partition_of: Callable[[DataFrame], Column]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_column = partition_column
+        self.partition_of = partition_of
+
+    def _fs_path(self, path: str):
+        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        p, fs = self._fs_path(self.path)
+        return fs.exists(p)
+
+    def read(self) -> DataFrame:
+        """The table's rows without the partition column."""
+        return self.spark.read.parquet(self.path).drop(self.partition_column)
+
+    def _with_partition(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.partition_column, self.partition_of(df))
+
+    def _replace_partitions(self, df: DataFrame) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition_column).parquet(self.path))
+
+    def merge(self, incoming: DataFrame, key: str | Sequence[str], loaded_at: Column | None = None) -> DataFrame:
+        """Upsert ``incoming`` (the table's columns) by ``key``; returns the whole table."""
+        rows = self._with_partition(incoming)
+        if not self.exists():
+            self._replace_partitions(rows)
+            return self.read()
+        touched = [r[0] for r in rows.select(self.partition_column).distinct().collect()]
+        current = self.spark.read.parquet(self.path).where(F.col(self.partition_column).isin(touched))
+        data = incoming.drop(LOADED_AT) if loaded_at is not None else incoming
+        merged = self._with_partition(merge_by_key(current.drop(self.partition_column), data, key, loaded_at))
+        # The touched partitions are read by the merge, so stage them before replacing.
+        staging = f"{self.path}__merge_{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").partitionBy(self.partition_column).parquet(staging)
+        self._replace_partitions(self.spark.read.parquet(staging))
+        p, fs = self._fs_path(staging)
+        fs.delete(p, True)
+        return self.read()
+
+
+def staged_orders_table(spark, path: str) -> PartitionedTable:
+    """The staged orders as a table partitioned by purchase month (fixed for an order)."""
+    return PartitionedTable(spark, path, "purchase_month",
+                            lambda df: F.date_format(df["order_purchase_timestamp"], "yyyy-MM"))

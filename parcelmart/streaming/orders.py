@@ -12,8 +12,9 @@ replayed after a restart leaves the same rows:
 * aggregations run in update mode and upsert the absolute aggregate values
   of the changed keys into a versioned table;
 * alerts are written to one folder per batch id, replaced on replay;
-* the order upsert merges by ``order_id``, and identical rows are left as
-  they were.
+* the order upsert merges by ``order_id`` into a month-partitioned table,
+  rewriting only the months a batch touches; identical rows keep their
+  build time.
 
 Source progress and state live in ``checkpoint``, a folder in shared storage.
 """
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.numeric import ratio_half_away
 from ..functions.time import whole_days, whole_hours
 from ..plans.analysis import TREND_START
-from ..plans.merge import VersionedTable, merge_by_key, upsert
+from ..plans.merge import PartitionedTable, VersionedTable, upsert
 from ..plans.staging import stage_orders
 from ..plans.warehouse import build_stamp
 from ..sources.raw import raw_schema
@@ -151,18 +152,18 @@ def late_delivery_alerts_result(spark: SparkSession, sink_dir: str) -> DataFrame
 
 # Continuous order upsert ----------------------------------------------------------------------
 
-def orders_upsert_stream(spark: SparkSession, source_dir: str, target: VersionedTable, checkpoint: str,
+def orders_upsert_stream(spark: SparkSession, source_dir: str, target: PartitionedTable, checkpoint: str,
                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of staged order headers into ``target`` by order_id."""
+    """Merge each micro-batch of staged order headers into ``target`` by order_id.
+
+    The target is partitioned by purchase month, so a batch rewrites only the
+    months its orders fall in (recent ones, plus those of late arrivals).
+    """
     raw = read_stream(spark, source_dir, "order_headers", files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stamp = build_stamp(_dt.datetime.now())
-        staged = stage_orders(batch, stamp).dropDuplicates(["order_id"])
-        if target.current() is None:
-            target.commit(staged)
-        else:
-            target.commit(merge_by_key(target.read(), staged.drop("dwh_loaded_at"), "order_id", stamp))
+        target.merge(stage_orders(batch, stamp).dropDuplicates(["order_id"]), "order_id", stamp)
 
     return _start(raw, checkpoint, write, "append", available_now)
 
