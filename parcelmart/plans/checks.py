@@ -1,12 +1,11 @@
 """Post-build checks of the marts: grain, reconciliation, NULL rules, orphans, ranges.
 
 Every check returns one row of counts (except the orphan-row listing), built
-from a few distributed aggregates combined through scalar subqueries.  Orphan tests
-against the calendar broadcast its keys: the calendar has one row per day
-spanned, a size set by the date range rather than by data volume.  Orphan
-tests against other facts and dimensions are left joins on de-duplicated
-parent keys, so the planner chooses broadcast or sort-merge from measured
-sizes and a duplicated parent row cannot inflate the counts.
+from a few distributed aggregates combined through scalar subqueries.  Orphan
+tests are left joins on de-duplicated parent keys, so a duplicated parent row
+cannot inflate the counts, and adaptive execution broadcasts a parent (the
+calendar, a dimension) when its measured size is small and sort-merges
+otherwise.
 
 :func:`validate_warehouse` turns the counts into (model, check, observed,
 expected, passed) rows.
@@ -97,15 +96,13 @@ def check_dim_seller(dim: DataFrame, stg_sellers: DataFrame) -> DataFrame:
         (F.col("source_sellers") - F.col("row_count")).alias("diff"))
 
 
-def _present(parent: DataFrame, key: str, flag: str, bounded: bool = False) -> DataFrame:
-    """Distinct parent keys with a marker column; broadcast only when ``bounded``."""
-    keys = parent.select(F.col(key).alias(flag + "_key")).distinct().withColumn(flag, F.lit(True))
-    return F.broadcast(keys) if bounded else keys
+def _present(parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct parent keys with a marker column."""
+    return parent.select(F.col(key).alias(flag + "_key")).distinct().withColumn(flag, F.lit(True))
 
 
-def _with_presence(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str,
-                   bounded: bool = False) -> DataFrame:
-    p = _present(parent, parent_key, flag, bounded)
+def _with_presence(df: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
+    p = _present(parent, parent_key, flag)
     return df.join(p, df[column] == p[flag + "_key"], "left").drop(flag + "_key")
 
 
@@ -127,7 +124,7 @@ def check_fact_orders(fact: DataFrame, stg_orders: DataFrame, dim_customer: Data
     """
     checked = _with_presence(fact, "customer_sk", dim_customer, "customer_sk", "_cust")
     for role, column, _ in _ORDER_DATE_ROLES:
-        checked = _with_presence(checked, column, dim_date, "date_sk", f"_d_{role}", bounded=True)
+        checked = _with_presence(checked, column, dim_date, "date_sk", f"_d_{role}")
     orphan_dates = []
     for role, column, required in _ORDER_DATE_ROLES:
         missing = F.col(f"_d_{role}").isNull()
@@ -171,7 +168,7 @@ def check_fact_order_items(fact: DataFrame, stg_items: DataFrame, fact_orders: D
     checked = _with_presence(fact, "order_sk", fact_orders, "order_sk", "_order")
     checked = _with_presence(checked, "seller_sk", dim_seller, "seller_sk", "_seller")
     checked = _with_presence(checked, "product_sk", dim_product, "product_sk", "_product")
-    checked = _with_presence(checked, "shipping_limit_date_sk", dim_date, "date_sk", "_ship", bounded=True)
+    checked = _with_presence(checked, "shipping_limit_date_sk", dim_date, "date_sk", "_ship")
     composite = F.concat(F.col("order_id"), F.lit("-"), F.col("order_item_id").cast("string"))
     marts = checked.agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -202,7 +199,7 @@ def check_fact_order_items(fact: DataFrame, stg_items: DataFrame, fact_orders: D
 
 def check_item_orphan_rows(fact_items: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Lines whose shipping-limit date key has no calendar row (NULL keys included)."""
-    days = F.broadcast(dim_date.select(F.col("date_sk").alias("shipping_limit_date_sk")).distinct())
+    days = dim_date.select(F.col("date_sk").alias("shipping_limit_date_sk")).distinct()
     return fact_items.join(days, "shipping_limit_date_sk", "left_anti").select(
         "order_id", "order_item_id", "shipping_limit_date", "shipping_limit_date_sk")
 

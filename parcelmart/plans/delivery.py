@@ -74,9 +74,9 @@ def delivery_by_route(fact_items: DataFrame, fact_orders: DataFrame, dim_seller:
                       stg_customers: DataFrame, centroids: DataFrame) -> DataFrame:
     """Delivery days per (seller state, customer state, distance band).
 
-    Zip centroids are keyed by zip prefix, a code space of at most a few
-    hundred thousand values that does not grow with orders, so the centroid
-    table is broadcast to both lookups.
+    Zip centroids (one row per zip prefix, not growing with orders) are
+    joined twice; adaptive execution broadcasts them when their measured size
+    is small, and the joins fall back to sort-merge otherwise.
     """
     pairs = fact_items.select("order_sk", "seller_sk").distinct()
     orders = fact_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
@@ -88,10 +88,10 @@ def delivery_by_route(fact_items: DataFrame, fact_orders: DataFrame, dim_seller:
     sellers = dim_seller.select(
         "seller_sk", F.upper(F.trim("seller_state")).alias("seller_state"),
         F.col("seller_zip_code_prefix").alias("_s_zip"))
-    c_pts = F.broadcast(centroids.select(F.col("zip_code_prefix").alias("_c_zip"),
-                                         F.col("lat").alias("_c_lat"), F.col("lng").alias("_c_lng")))
-    s_pts = F.broadcast(centroids.select(F.col("zip_code_prefix").alias("_s_zip"),
-                                         F.col("lat").alias("_s_lat"), F.col("lng").alias("_s_lng")))
+    c_pts = centroids.select(F.col("zip_code_prefix").alias("_c_zip"),
+                             F.col("lat").alias("_c_lat"), F.col("lng").alias("_c_lng"))
+    s_pts = centroids.select(F.col("zip_code_prefix").alias("_s_zip"),
+                             F.col("lat").alias("_s_lat"), F.col("lng").alias("_s_lng"))
     obs = (pairs.join(orders, "order_sk").join(customers, "customer_id", "left")
            .join(sellers, "seller_sk", "left")
            .join(c_pts, "_c_zip", "left").join(s_pts, "_s_zip", "left"))
