@@ -18,6 +18,7 @@ so each extract is parsed once.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,7 @@ from .raw import RAW_COLUMNS, REVIEW_TABLE, STRICT_TABLES, raw_schema
 from .store import WarehouseStore
 
 _CORRUPT = "_malformed_record"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,9 @@ def load_strict_table(store: WarehouseStore, path: str, table: str) -> LoadResul
     obs = Observation(f"land_{table}")
     df = read_strict_csv(store.spark, path, table).observe(obs, F.count(F.lit(1)).alias("rows"))
     store.write(df, "raw", table)
-    return LoadResult(table, int(obs.get["rows"]))
+    result = LoadResult(table, int(obs.get["rows"]))
+    log.info("landed %s: %d rows", table, result.rows_loaded)
+    return result
 
 
 def load_raw_tables(spark: SparkSession, extract_dir: str, store: WarehouseStore,
@@ -93,7 +97,12 @@ def load_reviews(store: WarehouseStore, path: str, table: str = REVIEW_TABLE) ->
     bad = F.col(_CORRUPT).isNotNull()
     observed = parsed.observe(obs, F.count_if(~bad).alias("kept"), F.count_if(bad).alias("dropped"))
     store.write(_as_landed(observed.where(~bad), table), "raw", table)
-    return LoadResult(table, int(obs.get["kept"]), int(obs.get["dropped"]))
+    result = LoadResult(table, int(obs.get["kept"]), int(obs.get["dropped"]))
+    if result.rows_dropped:
+        log.warning("landed %s: %d records, dropped %d malformed", table, result.rows_loaded, result.rows_dropped)
+    else:
+        log.info("landed %s: %d records, none malformed", table, result.rows_loaded)
+    return result
 
 
 def land_all(spark: SparkSession, extract_dir: str, store: WarehouseStore) -> list[LoadResult]:
