@@ -64,3 +64,18 @@ def test_daily_metrics_and_upsert_survive_a_restart(spark):
     staged = wh.stg_orders.drop("dwh_loaded_at")
     upserted = target.read().drop("dwh_loaded_at")
     assert upserted.count() == 8 and upserted.exceptAll(staged).count() == 0
+
+
+def test_a_gap_of_exactly_a_day_continues_a_session(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up purchases: 24h after the first (same session), then 24h and one second later (new one).
+    rows = [_order(1, "c1", "2018-03-01 10:00:00"), _order(2, "c2", "2018-03-02 10:00:00"),
+            _order(3, "c3", "2018-03-03 10:00:01")]
+    customers = make_raw(spark, customers=[(f"c{i}", "person-b", "01000", "x", "SP") for i in (1, 2, 3)])
+    sink = VersionedTable(WarehouseStore(spark, root, register=False), "marts", "sessions")
+    _land(spark, rows, f"{root}/source")
+    streams.purchase_sessions_stream(spark, f"{root}/source", Warehouse(customers).stg_customers, sink,
+                                     f"{root}/checkpoint").awaitTermination()
+    got = sorted((r.session_start, r.session_end, r.orders) for r in sink.read().collect())
+    assert got == [(dt.datetime(2018, 3, 1, 10), dt.datetime(2018, 3, 2, 10), 2),
+                   (dt.datetime(2018, 3, 3, 10, 0, 1), dt.datetime(2018, 3, 3, 10, 0, 1), 1)]
