@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators.contracts import key_violations, length_report, null_counts
 from .plans import analysis, approx, checks, delivery, profiling, sites
 from .plans.staging import CONTRACTS
-from .plans.warehouse import MaterializedWarehouse, PublishedWarehouse, Warehouse
+from .plans.warehouse import MART_MODELS, MaterializedWarehouse, PublishedWarehouse, Warehouse
 from .session import prepare
 from .sources.raw import RAW_COLUMNS, RawTables
 from .sources.store import WarehouseStore, default_root
@@ -64,10 +64,13 @@ def warehouse(spark: SparkSession, data_dir: str, loaded_at=None) -> Warehouse:
         return _SHARED[key]
 
 
-def marts(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The shared warehouse with every mart stored (built once per session and raw listing)."""
+ORDER_MARTS = ("fact_orders",)
+
+
+def marts(spark: SparkSession, data_dir: str, names=MART_MODELS) -> Warehouse:
+    """The shared warehouse with the named marts (and their parents) stored, each built once."""
     wh = warehouse(spark, data_dir)
-    return wh.build() if isinstance(wh, MaterializedWarehouse) else wh
+    return wh.build(names) if isinstance(wh, MaterializedWarehouse) else wh
 
 
 def model_scratch(spark: SparkSession) -> str:
@@ -164,26 +167,26 @@ def fact_order_items(spark, data_dir):
 # Checks -----------------------------------------------------------------------------------
 
 def check_dim_customer(spark, data_dir):
-    wh = marts(spark, data_dir)
+    wh = marts(spark, data_dir, ("dim_customer",))
     return checks.check_dim_customer(wh.dim_customer, wh.stg_customers)
 
 
 def check_dim_date(spark, data_dir):
-    return checks.check_dim_date(marts(spark, data_dir).dim_date)
+    return checks.check_dim_date(marts(spark, data_dir, ("dim_date",)).dim_date)
 
 
 def check_dim_product(spark, data_dir):
-    wh = marts(spark, data_dir)
+    wh = marts(spark, data_dir, ("dim_product",))
     return checks.check_dim_product(wh.dim_product, wh.stg_products, wh.stg_product_category_translation)
 
 
 def check_dim_seller(spark, data_dir):
-    wh = marts(spark, data_dir)
+    wh = marts(spark, data_dir, ("dim_seller",))
     return checks.check_dim_seller(wh.dim_seller, wh.stg_sellers)
 
 
 def check_fact_orders(spark, data_dir):
-    wh = marts(spark, data_dir)
+    wh = marts(spark, data_dir, ("fact_orders", "dim_date"))
     return checks.check_fact_orders(wh.fact_orders, wh.stg_orders, wh.dim_customer, wh.dim_date)
 
 
@@ -256,15 +259,15 @@ def seller_lead_time_vs_market(spark, data_dir, min_shipments: int = analysis.MI
 
 
 def customer_first_purchase(spark, data_dir):
-    return analysis.customer_first_purchase(marts(spark, data_dir).fact_orders)
+    return analysis.customer_first_purchase(marts(spark, data_dir, ORDER_MARTS).fact_orders)
 
 
 def customer_order_months(spark, data_dir):
-    return analysis.customer_order_months(marts(spark, data_dir).fact_orders)
+    return analysis.customer_order_months(marts(spark, data_dir, ORDER_MARTS).fact_orders)
 
 
 def cohort_retention(spark, data_dir, start: str = analysis.COHORT_START):
-    fo = marts(spark, data_dir).fact_orders
+    fo = marts(spark, data_dir, ORDER_MARTS).fact_orders
     return analysis.cohort_retention(analysis.customer_first_purchase(fo), analysis.customer_order_months(fo),
                                      start)
 
@@ -274,7 +277,7 @@ def cohort_retention_wide(spark, data_dir, start: str = analysis.COHORT_START):
 
 
 def daily_delivery_metrics(spark, data_dir, start: str = analysis.TREND_START):
-    return analysis.daily_delivery_metrics(marts(spark, data_dir).fact_orders, start)
+    return analysis.daily_delivery_metrics(marts(spark, data_dir, ORDER_MARTS).fact_orders, start)
 
 
 def rolling_delivery_trends(spark, data_dir, start: str = analysis.TREND_START):
@@ -284,7 +287,7 @@ def rolling_delivery_trends(spark, data_dir, start: str = analysis.TREND_START):
 # Delivery diagnostics ----------------------------------------------------------------------
 
 def lifecycle_stage_gaps(spark, data_dir):
-    return delivery.lifecycle_stage_gaps(marts(spark, data_dir).fact_orders)
+    return delivery.lifecycle_stage_gaps(marts(spark, data_dir, ORDER_MARTS).fact_orders)
 
 
 def zip_centroids(spark, data_dir):
@@ -303,11 +306,11 @@ def top_sellers_by_category(spark, data_dir, n: int = delivery.TOP_SELLERS):
 
 
 def late_stage_attribution(spark, data_dir):
-    return delivery.late_stage_attribution(marts(spark, data_dir).fact_orders)
+    return delivery.late_stage_attribution(marts(spark, data_dir, ORDER_MARTS).fact_orders)
 
 
 def order_delivery_status(spark, data_dir):
-    return delivery.order_delivery_status(marts(spark, data_dir).fact_orders)
+    return delivery.order_delivery_status(marts(spark, data_dir, ORDER_MARTS).fact_orders)
 
 
 def monthly_on_time_rate(spark, data_dir):
@@ -337,7 +340,7 @@ def payment_reconciliation(spark, data_dir):
 
 
 def busiest_purchase_days(spark, data_dir, n: int = delivery.BUSIEST_DAYS):
-    return delivery.busiest_purchase_days(marts(spark, data_dir).fact_orders, n)
+    return delivery.busiest_purchase_days(marts(spark, data_dir, ORDER_MARTS).fact_orders, n)
 
 
 # Profiles --------------------------------------------------------------------------------------
@@ -389,7 +392,7 @@ def approx_market_lead_time_percentiles(spark, data_dir):
 
 
 def approx_cohort_retention(spark, data_dir, start: str = analysis.COHORT_START):
-    return approx.approx_cohort_retention(marts(spark, data_dir).fact_orders, start)
+    return approx.approx_cohort_retention(marts(spark, data_dir, ORDER_MARTS).fact_orders, start)
 
 
 def approx_buyers_by_state(spark, data_dir):

@@ -28,6 +28,9 @@ MART_MODELS = ("dim_customer", "dim_seller", "dim_product", "dim_date", "fact_or
 # Primary key of each mart, verified on the stored table after it is written.
 MART_KEYS = {"dim_customer": "customer_sk", "dim_seller": "seller_sk", "dim_product": "product_sk",
              "dim_date": "date_sk", "fact_orders": "order_sk", "fact_order_items": "order_item_sk"}
+# Marts each mart is built from (staging tables aside).
+MART_DEPENDENCIES = {"dim_customer": (), "dim_seller": (), "dim_product": (), "dim_date": (),
+                     "fact_orders": ("dim_customer",), "fact_order_items": ("fact_orders", "dim_seller", "dim_product")}
 BUILD_WAVES = (STAGING_MODELS, ("dim_customer", "dim_seller", "dim_product", "dim_date"), ("fact_orders",),
                ("fact_order_items",))
 
@@ -134,7 +137,7 @@ class MaterializedWarehouse(Warehouse):
         super().__init__(raw, loaded_at)
         self.folder = folder.rstrip("/")
 
-        self._built = False
+        self._built: set[str] = set()
         self._lock = threading.Lock()
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
@@ -142,14 +145,23 @@ class MaterializedWarehouse(Warehouse):
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def build(self, parallel: int = 4) -> "MaterializedWarehouse":
-        """Store every mart once, building the models of each lineage wave concurrently."""
+    def build(self, names=MART_MODELS, parallel: int = 4) -> "MaterializedWarehouse":
+        """Store the named marts and the marts they depend on, once each.
+
+        Marts of one lineage wave are built concurrently.
+        """
+        wanted = set()
+        todo = list(names)
+        while todo:
+            name = todo.pop()
+            if name not in wanted:
+                wanted.add(name)
+                todo.extend(MART_DEPENDENCIES[name])
         with self._lock:
-            if not self._built:
-                with ThreadPoolExecutor(max_workers=parallel) as pool:
-                    for wave in BUILD_WAVES[1:]:
-                        list(pool.map(self.model, wave))
-                self._built = True
+            with ThreadPoolExecutor(max_workers=parallel) as pool:
+                for wave in BUILD_WAVES[1:]:
+                    list(pool.map(self.model, [n for n in wave if n in wanted and n not in self._built]))
+            self._built |= wanted
         return self
 
 
