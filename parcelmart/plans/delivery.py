@@ -235,11 +235,15 @@ def review_score_by_delay(reviews: DataFrame, stg_orders: DataFrame) -> DataFram
     """Review count, mean score and one-star share per delivery-delay bucket.
 
     Exact repeated review rows count once; rows whose trimmed score is not
-    1..5 (shifted records) are skipped.
+    1..5 (shifted records) are skipped.  Repeats are found from a SHA-256
+    digest of the whole row (its JSON form keeps NULL apart from ''), so the
+    de-duplicating shuffle carries 32 bytes per review instead of its text.
     """
     score = F.trim("review_score")
-    valid = reviews.distinct().where(score.isin("1", "2", "3", "4", "5")).select(
-        "order_id", score.cast("int").alias("score"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in reviews.columns])), 256)
+    valid = (reviews.where(score.isin("1", "2", "3", "4", "5"))
+             .select("order_id", score.cast("int").alias("score"), digest.alias("_row"))
+             .distinct().drop("_row"))
     delays = stg_orders.select(
         "order_id",
         whole_days("order_estimated_delivery_date", "order_delivered_customer_date").alias("delay"))
