@@ -96,29 +96,42 @@ def profile_casing_variants(df: DataFrame, column: str, lower_name: str) -> Data
             .orderBy(lower_name))
 
 
+# Values longer than this are keyed by their SHA-256 digest (64 characters, so it can
+# never equal a shorter value) when counting distinct values.
+_DIGEST_ABOVE = 32
+
+
 def profile_raw_layer(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw column: rows, NULLs, empties, blanks, distinct values and length range.
 
     Every value of every table is exploded into (table, column, value) and
     counted once per distinct value, partially aggregated map-side; each
     column's statistics then come from its value histogram.  Two shuffles
-    profile the whole layer, however many tables and columns it has.
+    profile the whole layer, however many tables and columns it has.  Long
+    text (review messages) travels as a digest with its length and
+    blankness, so the shuffle never carries the text itself.
     """
     cells = []
     for t, df in tables.items():
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])
         cells.append(df.select(F.lit(t).alias("table_name"), F.explode(pairs).alias("cell")))
-    histogram = (_union(cells).groupBy("table_name", "cell.column_name", "cell.value")
+    v = F.col("cell.value")
+    length = F.char_length(v)
+    keyed = _union(cells).select(
+        "table_name", "cell.column_name",
+        F.when(length > _DIGEST_ABOVE, F.sha2(v, 256)).otherwise(v).alias("value_key"),
+        length.alias("length"), (v == F.lit("")).alias("is_empty"), (F.trim(v) == F.lit("")).alias("is_blank"))
+    histogram = (keyed.groupBy("table_name", "column_name", "value_key", "length", "is_empty", "is_blank")
                  .agg(F.count(F.lit(1)).alias("n")))
-    v, n = F.col("value"), F.col("n")
+    k, n = F.col("value_key"), F.col("n")
     return histogram.groupBy("table_name", "column_name").agg(
         F.sum(n).alias("row_count"),
-        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("null_count"),
-        F.coalesce(F.sum(F.when(v == F.lit(""), n)), F.lit(0)).alias("empty_count"),
-        F.coalesce(F.sum(F.when(F.trim(v) == F.lit(""), n)), F.lit(0)).alias("blank_count"),
-        F.count(v).alias("distinct_count"),
-        F.min(F.char_length(v)).cast("int").alias("min_length"),
-        F.max(F.char_length(v)).cast("int").alias("max_length"),
+        F.coalesce(F.sum(F.when(k.isNull(), n)), F.lit(0)).alias("null_count"),
+        F.coalesce(F.sum(F.when(F.col("is_empty"), n)), F.lit(0)).alias("empty_count"),
+        F.coalesce(F.sum(F.when(F.col("is_blank"), n)), F.lit(0)).alias("blank_count"),
+        F.count(k).alias("distinct_count"),
+        F.min("length").cast("int").alias("min_length"),
+        F.max("length").cast("int").alias("max_length"),
     ).select("table_name", "column_name", F.col("row_count").cast("long"), F.col("null_count").cast("long"),
              F.col("empty_count").cast("long"), F.col("blank_count").cast("long"),
              F.col("distinct_count").cast("long"), "min_length", "max_length")
