@@ -67,12 +67,13 @@ def range_bounds(df: DataFrame, order_by: Sequence[str], ranges: int) -> list[tu
               .groupBy(F.pmod(F.col("h"), F.lit(groups)).alias("g"))
               .agg(F.min_by("k", "h").alias("k"))
               .collect())
-    keys = sorted(tuple(r.k) for r in sample)
+    # Spark orders NULL fields first, in struct comparisons and in window ordering alike.
+    keys = sorted((tuple(r.k) for r in sample), key=lambda k: tuple((v is not None, v) for v in k))
     if len(keys) < 2 or ranges < 2:
         return []
     step = len(keys) / ranges
     picked = [keys[int(round(step * i))] for i in range(1, ranges) if int(round(step * i)) < len(keys)]
-    return sorted(set(picked))
+    return sorted(set(picked), key=lambda k: tuple((v is not None, v) for v in k))
 
 
 def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str], ranges: int | None = None,

@@ -234,3 +234,11 @@ def test_dense_keys_on_a_hot_timestamp_stay_dense_and_balanced(spark):
     per_range = Counter(bisect.bisect_right(bounds, (t, i)) for t, i, _ in got)
     # The hot instant is split across ranges: no range holds much more than its share.
     assert len(bounds) >= 6 and max(per_range.values()) <= 2 * len(rows) / 8
+
+
+def test_dense_keys_order_null_fields_first(spark):
+    rows = [(None, "b"), ("x", None), ("x", "a"), (None, "a"), ("y", "c")] + [(f"k{i:03d}", "z") for i in range(60)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    keyed = with_dense_key(df, "sk", ["a", "b"], ranges=4).orderBy("sk").collect()
+    expected = sorted(rows, key=lambda r: tuple((v is not None, v) for v in r))
+    assert [(r.a, r.b) for r in keyed] == expected
