@@ -22,7 +22,7 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def duck(request, data_dir):
     folder = f"{data_dir}/{request.param}"
     con = duckdb.connect()
