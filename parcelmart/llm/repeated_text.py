@@ -9,8 +9,9 @@ The digits are chosen so that neighbouring suffixes share them, and so most are
 1. the anchor, the 64-byte string in the passage with the smallest hash. A run of neighbouring suffixes has
    the same one, about 170 at a time. A run that is alone with its anchor is unique.
 2. the run's whole text. Runs that are equal in it, and alone with their anchor otherwise, repeat entirely.
-3. the passage itself, for runs with the same anchor but different surroundings: one of each kind of run
-   lists its passages.
+3. the passage itself, for runs with the same anchor but different surroundings. One run of each kind is
+   compared with the others of its anchor in one task, or, where an anchor has very many kinds, passage by
+   passage over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from parcelmart.llm.storage import read_table, row_key, stored
 WINDOW, ANCHOR = 400, 64
 #: Bytes hashed at once; longer texts are cut into overlapping pieces.
 PIECE = 1 << 17
+#: Kinds of run with one anchor that a single task compares; their text is a few megabytes at most.
+LOCAL_KINDS = 2000
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 
 
@@ -79,6 +82,14 @@ def pieces(texts: Iterable[bytes], window: int) -> Iterator[tuple[np.ndarray, np
         yield np.frombuffer(b"".join(h[3] for h in held), np.uint8), *np.array([h[:3] for h in held]).T
 
 
+def starts(place: np.ndarray, size: int, window: int) -> np.ndarray:
+    """Where a passage can start in a buffer of ``size`` bytes without leaving its piece."""
+    inside = np.zeros(size - window + 2, np.int8)
+    inside[place] += 1
+    np.add.at(inside, np.append(place[1:], size) - window + 1, -1)
+    return np.flatnonzero(np.cumsum(inside[:-1]))
+
+
 def runs(texts: Iterable[bytes], hasher: Hasher, window: int = WINDOW, anchor: int = ANCHOR) -> Iterator[tuple[np.ndarray, ...]]:
     """(text, start, passages, anchor, whole, tied) of runs of neighbouring passages with one anchor.
 
@@ -89,11 +100,7 @@ def runs(texts: Iterable[bytes], hasher: Hasher, window: int = WINDOW, anchor: i
         hasher.load(data)
         small = hasher.windows(anchor)
         least = _least(small, width)
-        ends = np.append(place[1:], len(data))
-        inside = np.zeros(len(least) + 1, np.int8)
-        inside[place] += 1
-        np.add.at(inside, ends - window + 1, -1)
-        at = np.flatnonzero(np.cumsum(inside[:-1]))
+        at = starts(place, len(data), window)
         new = np.flatnonzero((np.diff(at) > 1) | (least[at[1:]] != least[at[:-1]])) + 1
         first, last = at[np.append(0, new)], at[np.append(new - 1, len(at) - 1)]
         value, span = least[first], np.arange(width)
@@ -116,27 +123,77 @@ def _find_runs(window: int, anchor: int):
     return apply
 
 
-def _list_passages(window: int):
-    """Function for mapInArrow: (text, open runs) to one row per passage."""
-    names = ["anchor", "whole", "copies", "at", "passage"]
+def passages(texts: Iterable[bytes], hasher: Hasher, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, start, hash) of every passage."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    for data, number, offset, place in pieces(texts, window):
+        hasher.load(data)
+        at = starts(place, len(data), window)
+        piece = np.searchsorted(place, at, side="right") - 1
+        found.append((number[piece], offset[piece] + at - place[piece], hasher.windows(window)[at].view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found)))
+
 
+def _run_texts(window: int):
+    """Function for mapInArrow: documents and some of their runs to one row per run with its text."""
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher(2 * PIECE + 2 * window)
         for batch in batches:
-            held, size = [], 0
+            rows = []
             for text, found in zip(batch.column(0), batch.column(1)):
-                text = text.as_py() or b""
-                for run in found.as_py():
-                    start, n = run["start"], run["passages"]
-                    hasher.load(np.frombuffer(text, np.uint8, n + window - 1, start))
-                    held.append((np.full(n, run["anchor"]), np.full(n, run["whole"]), np.full(n, run["copies"]),
-                                 np.arange(n), hasher.windows(window).view(np.int64)))
-                    size += n
-                    if size >= 1 << 17:
-                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
-                        held, size = [], 0
-            if held:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
+                text = text.as_py()
+                rows += [(r["anchor"], r["whole"], r["copies"], text[r["start"]:r["start"] + r["passages"] + window - 1])
+                         for r in found.as_py()]
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()])],
+                                             ["anchor", "whole", "copies", "text"])
+
+    return apply
+
+
+def _list_passages(window: int):
+    """Function for mapInArrow: runs' texts to one row per passage."""
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(2 * PIECE + 2 * window)
+        for batch in batches:
+            for k in range(0, batch.num_rows, 256):
+                part = batch.slice(k, 256)
+                number, at, value = passages(part.column(3).to_pylist(), hasher, window)
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(number)) for c in range(3)), pa.array(at),
+                                                  pa.array(value)], ["anchor", "whole", "copies", "at", "passage"])
+
+    return apply
+
+
+def _compare_runs(window: int):
+    """Function for mapInArrow: runs' texts, those of an anchor together, to ranges of repeated passages."""
+    names = ["anchor", "whole", "low", "high"]
+
+    def compare(anchor: list[int], whole: list[int], copies: list[int], texts: list[bytes], hasher: Hasher) -> pa.RecordBatch:
+        anchor, whole, copies = (np.array(x, np.int64) for x in (anchor, whole, copies))
+        number, at, value = passages(texts, hasher, window)
+        order = np.lexsort((value, anchor[number]))
+        a, v = anchor[number[order]], value[order]
+        new = np.append(True, (a[1:] != a[:-1]) | (v[1:] != v[:-1]))[:len(a)]
+        group = np.cumsum(new) - 1
+        total = np.bincount(group, copies[number[order]]) if len(group) else np.zeros(0)
+        repeated = np.zeros(len(number), bool)
+        repeated[order] = total[group] > 1
+        number, at = number[repeated], at[repeated]  # still by run and start
+        edge = np.flatnonzero((np.diff(number) != 0) | (np.diff(at) != 1))
+        first, last = (np.append(0, edge + 1), np.append(edge, len(at) - 1)) if len(at) else (edge, edge)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[number[first]], whole[number[first]], at[first], at[last])], names)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, size = Hasher(2 * PIECE + 2 * window), [], 0
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= 1 << 20 and row[0] != held[-1][0]:
+                    yield compare(*zip(*held), hasher)
+                    held, size = [], 0
+                held.append(row)
+                size += len(row[3])
+        if held:
+            yield compare(*zip(*held), hasher)
 
     return apply
 
@@ -166,16 +223,25 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHO
                .where("runs > 1 or any_tied"))
     shared = stored(wholes.join(anchors, "anchor").withColumn("settled", F.expr("kinds = 1 and not any_tied")))
 
-    mixed = (shared.where("not settled")
-             .groupBy("place.doc_id", "place.content")
-             .agg(F.collect_list(F.struct("place.start", "passages", "anchor", "whole", "copies")).alias("runs")))
-    passages = stored(_join_by_document(texts, mixed, "inner").select("text", "runs")
-                      .mapInArrow(_list_passages(window), "anchor long, whole long, copies long, at long, passage long"))
-    repeated = passages.groupBy("anchor", "passage").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    # Neighbouring repeated passages of a run become one range.
-    order = F.dense_rank().over(Window.partitionBy("anchor", "whole").orderBy("at"))
-    parts = (passages.join(repeated, ["anchor", "passage"]).withColumn("range", F.col("at") - order)
-             .groupBy("anchor", "whole", "range").agg(F.min("at").alias("low"), F.max("at").alias("high")).drop("range"))
+    def texts_of(kinds: DataFrame) -> DataFrame:
+        places = (kinds.groupBy("place.doc_id", "place.content")
+                  .agg(F.collect_list(F.struct("place.start", "passages", "anchor", "whole", "copies")).alias("runs")))
+        return (_join_by_document(texts, places, "left").where("runs is not null").select("text", "runs")
+                .mapInArrow(_run_texts(window), "anchor long, whole long, copies long, text binary"))
+
+    ranges = "anchor long, whole long, low long, high long"
+    parts = (texts_of(shared.where(f"not settled and kinds <= {LOCAL_KINDS}")).repartition("anchor")
+             .sortWithinPartitions("anchor").mapInArrow(_compare_runs(window), ranges))
+    many = shared.where(f"not settled and kinds > {LOCAL_KINDS}")
+    if not many.isEmpty():
+        listed = stored(texts_of(many).mapInArrow(
+            _list_passages(window), "anchor long, whole long, copies long, at long, passage long"))
+        repeated = listed.groupBy("anchor", "passage").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
+        # Neighbouring repeated passages of a run become one range.
+        order = F.dense_rank().over(Window.partitionBy("anchor", "whole").orderBy("at"))
+        parts = parts.unionByName(listed.join(repeated, ["anchor", "passage"]).withColumn("range", F.col("at") - order)
+                                  .groupBy("anchor", "whole", "range").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+                                  .drop("range"))
     entire = shared.where("settled and copies > 1").select(
         "anchor", "whole", F.lit(0).cast("long").alias("low"), (F.col("passages") - 1).alias("high"))
     span = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + window).alias("high"))
