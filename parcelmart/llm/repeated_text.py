@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,10 +138,11 @@ def passages(texts: Iterable[bytes], hasher: Hasher, window: int) -> tuple[np.nd
 def _run_texts(window: int):
     """Function for mapInArrow: documents and some of their runs to one row per run with its text."""
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for text, found in zip(batch.column(0), batch.column(1)):
-                text = text.as_py()
+                text = unpack(text.as_py())
                 rows += [(r["anchor"], r["whole"], r["copies"], text[r["start"]:r["start"] + r["passages"] + window - 1])
                          for r in found.as_py()]
             columns = list(zip(*rows)) or [()] * 4
@@ -203,6 +205,18 @@ def _documents(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
 
+def _pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = pa.array([pack(x.as_py()) for x in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["doc_id", "content", "text"])
+
+
+def _packed_documents(docs: DataFrame) -> DataFrame:
+    """Documents with compressed texts, which halves what their shuffle moves."""
+    return _documents(docs).mapInArrow(_pack_texts, "doc_id long, content long, text binary")
+
+
 def _join_by_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     found = found.withColumnsRenamed({"doc_id": "found_id", "content": "found_content"})
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("content") == F.col("found_content")), how)
@@ -213,8 +227,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHO
 
     Ranges are sorted by start and may overlap. Documents without any have no row; equal rows share one.
     """
-    texts = _documents(docs)
-    found = stored(texts.mapInArrow(_find_runs(window, anchor),
+    texts = _packed_documents(docs)
+    found = stored(_documents(docs).mapInArrow(_find_runs(window, anchor),
                                     "doc_id long, content long, start long, passages long, anchor long, whole long, tied boolean"))
     wholes = found.groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.max("tied").alias("tied"), F.max("passages").alias("passages"),
@@ -267,10 +281,11 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     stay whole. Repeated rows are copies of each other; NULL ids stay.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for text, spans in zip(batch.column(2), batch.column(3)):
-                text = text.as_py()
+                text = unpack(text.as_py())
                 kept = kept_ranges(len(text), spans.as_py())
                 edges = bool(kept) and (kept[0][0] > 0) + (kept[-1][1] < len(text))
                 removed = len(text) - sum(b - a for a, b in kept)
@@ -281,7 +296,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)],
                                              ["doc_id", "content", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (_join_by_document(_documents(docs), repeated_passages(docs, window, anchor), "left")
+    return (_join_by_document(_packed_documents(docs), repeated_passages(docs, window, anchor), "left")
             .select("doc_id", "content", "text", "spans")
             .mapInArrow(cut, "doc_id long, content long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
