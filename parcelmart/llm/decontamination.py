@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ THRESHOLD = 0.6
 OVERLAP, SHINGLE_WORDS = 0.5, 3
 #: BM25's saturation of repeated words and correction for length.
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 256
 #: Benchmark text indexed at once; a larger benchmark takes several passes over the documents.
-INDEX_BYTES = 32 << 20
+INDEX_BYTES = 4 << 20
 
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 32 for b in range(256))
 _SENTENCE_END = re.compile(r"[.!?]\s+(?=\S)")
@@ -54,47 +55,49 @@ def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[k:] for k in range(n)))) if n else set()
 
 
-class LengthClass:
-    """BM25 weights of items up to ``length`` words, as shares of each item's own full score."""
+class Block:
+    """Some items' BM25 weights by word, as shares of each item's own full score."""
 
-    def __init__(self, length: int, items: list[int], counts: list[Counter], idf: dict[bytes, float],
-                 ids: dict[bytes, int], mean: float) -> None:
-        self.length, self.items = length, items
-        postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
+    def __init__(self, items: list[int], weights: list[dict[int, float]], n_words: int) -> None:
+        self.items = np.array(items)
+        own = sorted({w for item in items for w in weights[item]})
+        self.row = np.zeros(n_words + 1, np.int32)  # row 0: words of no item here
+        self.row[own] = np.arange(1, len(own) + 1)
+        self.weights = np.zeros((len(own) + 1, len(items)), np.float32)
         for place, item in enumerate(items):
-            count = counts[item]
-            scale = K1 * (1 - B + B * count.total() / mean)
-            weight = {w: idf[w] * n * (K1 + 1) / (n + scale) for w, n in count.items()}
-            full = sum(weight.values())
-            for word, x in weight.items():
-                postings[ids[word]].append((place, x / full))
-        self.highest = np.zeros(len(ids) + 1)
-        self.places, self.weights, self.blocks, self.block_highest = {}, {}, {}, {}
-        for word, found in postings.items():
-            places, weights = np.array([p for p, _ in found]), np.array([x for _, x in found])
-            blocks, starts = np.unique(places // BLOCK_ITEMS, return_index=True)
-            self.highest[word] = weights.max()
-            self.places[word], self.weights[word] = places, weights
-            self.blocks[word], self.block_highest[word] = blocks, np.maximum.reduceat(weights, starts)
+            self.weights[self.row[list(weights[item])], place] = list(weights[item].values())
+        self.highest = self.weights.max(axis=1)
+
+    def search(self, words: np.ndarray) -> Iterator[tuple[int, float]]:
+        """(item, score) at or above the threshold for a passage's distinct words."""
+        rows = self.row[words]
+        if self.highest[rows].sum() >= THRESHOLD - 1e-4:
+            scores = self.weights[rows].sum(axis=0)
+            for place in np.flatnonzero(scores >= THRESHOLD - 1e-4).tolist():
+                yield int(self.items[place]), float(scores[place])
+
+
+class LengthClass:
+    """Blocks of items of up to ``length`` words."""
+
+    def __init__(self, length: int, items: list[int], weights: list[dict[int, float]], n_words: int) -> None:
+        self.length = length
+        self.blocks = [Block(items[k:k + BLOCK_ITEMS], weights, n_words) for k in range(0, len(items), BLOCK_ITEMS)]
+        self.highest = np.zeros(n_words + 1)
+        for block in self.blocks:
+            self.highest = np.maximum(self.highest, block.highest[block.row])
 
     def search(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(start of passage, item, score) for all items at or above the threshold."""
         sums = np.concatenate([[0.0], np.cumsum(self.highest[words])])
         starts = np.arange(0, max(len(words) - self.length, 1), self.length)
         bounds = sums[np.minimum(starts + 2 * self.length, len(words))] - sums[starts]
-        for start in starts[bounds >= THRESHOLD].tolist():
-            own = [w for w in set(words[start:start + 2 * self.length].tolist()) if w in self.places]
-            if sum(self.highest[w] for w in own) < THRESHOLD:
-                continue
-            blocks = np.bincount(np.concatenate([self.blocks[w] for w in own]),
-                                 np.concatenate([self.block_highest[w] for w in own]))
-            if blocks.max() < THRESHOLD:
-                continue
-            places = np.concatenate([self.places[w] for w in own])
-            open_ = blocks[places // BLOCK_ITEMS] >= THRESHOLD
-            scores = np.bincount(places[open_], np.concatenate([self.weights[w] for w in own])[open_])
-            for place in np.nonzero(scores >= THRESHOLD - 1e-9)[0].tolist():
-                yield start, self.items[place], float(scores[place])
+        for start in starts[bounds >= THRESHOLD - 1e-4].tolist():
+            own = np.sort(words[start:start + 2 * self.length])
+            own = own[np.append(True, own[1:] != own[:-1])]
+            for block in self.blocks:
+                for item, score in block.search(own):
+                    yield start, item, score
 
 
 class BenchmarkIndex:
@@ -104,18 +107,24 @@ class BenchmarkIndex:
         idf = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in seen.items()}
         self.ids = {w: k for k, w in enumerate(seen, 1)}  # 0: a word of no item
         self.parts = [tuple(map(shingles, question_and_answer(t))) for t in texts]
-        by_length: dict[int, list[int]] = defaultdict(list)
-        for item, count in enumerate(counts):
-            if count:
-                by_length[1 << (count.total() - 1).bit_length()].append(item)
         mean = sum(c.total() for c in counts) / max(1, len(texts))
-        self.classes = [LengthClass(n, items, counts, idf, self.ids, mean) for n, items in sorted(by_length.items())]
+        weights = []
+        for count in counts:
+            scale = K1 * (1 - B + B * count.total() / mean) if count else K1
+            weight = {self.ids[w]: idf[w] * n * (K1 + 1) / (n + scale) for w, n in count.items()}
+            full = sum(weight.values())
+            weights.append({w: x / full for w, x in weight.items()})
+        # Items that share their commonest word, so mostly a language, lie together: their bounds are tighter.
+        order = sorted((i for i, c in enumerate(counts) if c), key=lambda i: (max((seen[w], w) for w in counts[i]), i))
+        by_length: dict[int, list[int]] = defaultdict(list)
+        for item in order:
+            by_length[1 << (counts[item].total() - 1).bit_length()].append(item)
+        self.classes = [LengthClass(n, items, weights, len(self.ids)) for n, items in sorted(by_length.items())]
 
     def find(self, text: str | None) -> dict[int, tuple[float, float, float, int]]:
         """Item: (score, question overlap, answer overlap, first word) of its best verified passage."""
         words = passage_words(text)
-        get = self.ids.get
-        numbers = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
+        numbers = np.array(list(map(self.ids.get, words, repeat(0))), np.int64)
         found: dict[int, tuple[float, float, float, int]] = {}
         for group in self.classes if numbers.any() else ():
             for start, item, score in group.search(numbers):
