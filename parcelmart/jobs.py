@@ -268,6 +268,12 @@ def seller_lead_time_percentiles(spark, data_dir, min_shipments: int = analysis.
     return analysis.seller_lead_time_percentiles(_lead_times(wh), wh.dim_seller, min_shipments)
 
 
+def seller_state_lead_times(spark, data_dir, min_shipments: int = analysis.MIN_SHIPMENTS):
+    """Lead-time percentiles per seller state, beside the state's typical seller."""
+    wh = marts(spark, data_dir)
+    return analysis.seller_state_lead_times(_lead_times(wh), wh.dim_seller, min_shipments)
+
+
 def market_lead_time_percentiles(spark, data_dir):
     """Marketplace-wide lead-time percentiles over every observation."""
     return analysis.market_lead_time_percentiles(_lead_times(marts(spark, data_dir)))

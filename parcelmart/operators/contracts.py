@@ -50,7 +50,7 @@ def key_violations(df: DataFrame, key: Sequence[str], table: str, blind_key: boo
     for p in parts:
         any_null = any_null | p.isNull()
     text = parts[0] if len(parts) == 1 else F.concat_ws("-", *parts)
-    grouped_on: Column = blind(text) if blind_key else text
+    grouped_on: Column = F.struct(*[(blind(p) if blind_key else p).alias(c) for c, p in zip(key, parts)])
     keyed = df.select(F.when(any_null, F.lit(None)).otherwise(grouped_on).alias("_k"),
                       F.when(any_null, F.lit(None).cast("string")).otherwise(text).alias("_text"))
     counted = keyed.groupBy("_k").agg(F.min("_text").alias("key_value"),
@@ -94,8 +94,8 @@ def contract_summary(df: DataFrame, contract: TableContract) -> DataFrame:
     """
     parts = [F.col(c).cast("string") for c in contract.key]
     any_null = reduce(lambda a, b: a | b, [p.isNull() for p in parts])
-    text = parts[0] if len(parts) == 1 else F.concat_ws("-", *parts)
-    key = F.when(any_null, F.lit(None)).otherwise(blind(text) if contract.blind_key else text)
+    whole = F.struct(*[(blind(p) if contract.blind_key else p).alias(c) for c, p in zip(contract.key, parts)])
+    key = F.when(any_null, F.lit(None)).otherwise(whole)
     measures = {f"null:{c}": F.col(c).isNull() for c in contract.not_null}
     measures.update({f"length>{n}:{c}": F.char_length(F.col(c)) > n for c, n in contract.max_length.items()})
     per_key = df.groupBy(key.alias("_k")).agg(
@@ -113,10 +113,10 @@ def enforce(df: DataFrame, contract: TableContract, examples: int = 5) -> DataFr
     """
     summary = contract_summary(df, contract).first().asDict()
     problems: list[str] = []
-    if summary.pop("bad_keys"):
+    if n_bad := summary.pop("bad_keys"):
         bad_keys = key_violations(df, contract.key, contract.table, contract.blind_key).take(examples)
         shown = ", ".join(f"{r.key_value!r} x{r.occurrences}" for r in bad_keys)
-        problems.append(f"key ({', '.join(contract.key)}) is NULL or repeated: {shown}")
+        problems.append(f"key ({', '.join(contract.key)}) is NULL or repeated for {n_bad} values, such as {shown}")
     problems += [f"{name} in {count} rows" for name, count in summary.items() if count]
     if problems:
         raise ContractViolation(f"{contract.table}: " + "; ".join(problems))

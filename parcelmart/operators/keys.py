@@ -1,103 +1,44 @@
 """Dense surrogate keys 1..N in a given order, without a single-partition window.
 
-``row_number() over (order by ...)`` without a partition moves every row to
-one task.  Here the ordering key is cut into contiguous ranges and rows are
-numbered inside each range:
-
-1. A bounded, order-independent sample of the (unique) ordering key: the
-   rows are spread over ``S`` hash groups and each group keeps the key with
-   the smallest hash.  One small aggregate job, partially aggregated
-   map-side; at most ``S`` keys reach the driver.
-2. Range bounds are quantiles of that sample, so ranges hold similar row
-   counts even when the key values themselves are skewed (a burst of orders
-   in one hour spreads over many ranges).
-3. Each row's range is a pure function of its key (a binary search written
-   as nested ``CASE``), so every evaluation of the plan, including a retry
-   after a lost executor, assigns the same range.
-4. A tiny aggregate counts rows per range (at most one row per range, so
-   broadcasting it is bounded by construction); a running sum gives each
-   range its offset, and ``row_number`` within the range, partitioned by the
-   range id, completes the key.
+``row_number() over (order by ...)`` without a partition moves every row to one task. Here the rows are
+range-partitioned and sorted by the ordering key once, and stored with their partition's number and their
+place in it. Counts per partition, read from the stored copy, give each partition its offset. So the input
+is evaluated once, a lost executor can't renumber anything, and there is no limit on partitions.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import uuid
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_RANGE = "_key_range"
-_OFFSET = "_key_offset"
-_ROWS = "_key_rows"
-_SAMPLES_PER_RANGE = 16
-# Upper bound on ranges: the lookup is a CASE tree with one comparison per
-# bound, which stays inside generated code up to a few thousand bounds.
-MAX_RANGES = 4096
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    if isinstance(dtype, T.DateType):
-        return F.lit(value.isoformat()).cast("date")
-    if isinstance(value, (Decimal, _dt.datetime)):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _range_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index in [lo, hi] of the range holding ``key``; range i is [bounds[i-1], bounds[i])."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _range_of(key, bounds, lo, mid)).otherwise(
-        _range_of(key, bounds, mid + 1, hi))
 
+from ..session import shared_folder
 
-def range_bounds(df: DataFrame, order_by: Sequence[str], ranges: int) -> list[tuple]:
-    """Up to ``ranges - 1`` ascending bounds that cut ``order_by`` into similar-sized ranges."""
-    cols = [F.col(c) for c in order_by]
-    groups = ranges * _SAMPLES_PER_RANGE
-    h = F.xxhash64(*cols)
-    sample = (df.select(F.struct(*cols).alias("k"), h.alias("h"))
-              .groupBy(F.pmod(F.col("h"), F.lit(groups)).alias("g"))
-              .agg(F.min_by("k", "h").alias("k"))
-              .collect())
-    # Spark orders NULL fields first, in struct comparisons and in window ordering alike.
-    keys = sorted((tuple(r.k) for r in sample), key=lambda k: tuple((v is not None, v) for v in k))
-    if len(keys) < 2 or ranges < 2:
-        return []
-    step = len(keys) / ranges
-    picked = [keys[int(round(step * i))] for i in range(1, ranges) if int(round(step * i)) < len(keys)]
-    return sorted(set(picked), key=lambda k: tuple((v is not None, v) for v in k))
+_RANGE, _PLACE, _OFFSET = "_key_range", "_key_place", "_key_offset"
+#: monotonically_increasing_id has the partition above these bits and the row's place in it below.
+_PLACE_BITS = 33
 
 
-def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str], ranges: int | None = None,
-                   sample_from: DataFrame | None = None) -> DataFrame:
+def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Add ``key`` (bigint) numbering rows 1..N in ``order_by`` order, as the first column.
 
-    ``order_by`` must be unique over ``df`` (the staging contracts guarantee it
-    for natural keys) and free of NULLs.  ``ranges`` defaults to the session's
-    shuffle partition count, capped at :data:`MAX_RANGES`.  Bounds only steer balance, never correctness,
-    so ``sample_from`` may name a cheaper frame with the same key columns (the
-    staged table the rows come from) to keep the sampling job off the joins.
+    ``order_by`` must be unique over ``df``, as the staging contracts guarantee for natural keys; NULLs come
+    first. ``ranges`` defaults to the session's shuffle partition count. The rows are written to the
+    session's shared folder when this is called.
     """
-    n = min(ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    bounds = range_bounds(sample_from if sample_from is not None else df, order_by, n)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    struct = F.struct(*[F.col(c) for c in order_by])
-    bound_cols = [F.struct(*[_literal(v, types[c]).alias(c) for v, c in zip(b, order_by)]) for b in bounds]
-    ranged = df.withColumn(_RANGE, _range_of(struct, bound_cols, 0, len(bound_cols)))
-    counts = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias(_ROWS))
-    offsets = counts.select(
-        _RANGE,
-        F.coalesce(F.sum(_ROWS).over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias(_OFFSET))
-    position = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*[F.col(c) for c in order_by]))
-    keyed = ranged.withColumn("_key_pos", position).join(F.broadcast(offsets), _RANGE)
-    return keyed.select((F.col(_OFFSET) + F.col("_key_pos")).cast("long").alias(key),
-                        *[F.col(c) for c in df.columns])
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = F.monotonically_increasing_id()
+    path = f"{shared_folder(spark)}/keyed-{uuid.uuid4().hex}"
+    (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+     .withColumn(_PLACE, number).write.parquet(path))
+    placed = spark.read.parquet(path).withColumns({
+        _RANGE: F.shiftright(_PLACE, _PLACE_BITS), _PLACE: F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))})
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(_RANGE).agg(F.count("*").alias("_rows")).select(
+        _RANGE, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias(_OFFSET))
+    # One row per partition, so the broadcast is bounded by the partition count.
+    return (placed.join(F.broadcast(offsets), _RANGE)
+            .select((F.col(_OFFSET) + F.col(_PLACE) + 1).cast("long").alias(key), *df.columns))

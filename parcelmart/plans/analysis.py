@@ -49,6 +49,24 @@ def seller_lead_time_percentiles(lead_times: DataFrame, dim_seller: DataFrame,
         F.col("p90").desc_nulls_last(), F.col("seller_id"))
 
 
+def seller_state_lead_times(lead_times: DataFrame, dim_seller: DataFrame,
+                            min_shipments: int = MIN_SHIPMENTS) -> DataFrame:
+    """Lead-time percentiles per seller state, beside the median of its sellers' own medians.
+
+    A state whose typical seller is fast but whose percentiles are slow has a few slow sellers; where both
+    are slow, the region is. ``median_seller_p50`` takes sellers with ``min_shipments`` observations.
+    """
+    states = dim_seller.select("seller_sk", F.upper(F.trim("seller_state")).alias("seller_state"))
+    observed = lead_times.join(states, "seller_sk")
+    shipments = rank_rule_percentiles(observed, ["seller_state"], "lead_time_hours", count_alias="total_shipments")
+    per_seller = rank_rule_percentiles(lead_times, ["seller_sk"], "lead_time_hours", count_alias="n")
+    typical = per_seller.join(states, "seller_sk").groupBy(F.col("seller_state").alias("_state")).agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.median(F.when(F.col("n") >= min_shipments, F.col("p50"))).cast("double").alias("median_seller_p50"))
+    return shipments.join(typical, F.col("seller_state").eqNullSafe(F.col("_state"))).select(
+        "seller_state", "sellers", "total_shipments", *[f"p{p}" for p in DEFAULT_PERCENTS], "median_seller_p50")
+
+
 def market_lead_time_percentiles(lead_times: DataFrame) -> DataFrame:
     """The same percentiles over every observation, small sellers included (one row)."""
     return rank_rule_percentiles(lead_times, [], "lead_time_hours", prefix="market_p")

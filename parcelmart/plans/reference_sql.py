@@ -1,9 +1,7 @@
-"""Plain-SQL statements of what the reports compute, for cross-checking with DuckDB.
+"""Plain-SQL statements of what the reports compute, for cross-checking with another engine.
 
-Each ``<name>.sql`` beside this module states one report over the raw
-tables (registered as views under their own names).  Reports that read the
-warehouse models share the CTEs in ``warehouse_models.sql``.  The SQL is a
-test oracle only; the jobs themselves are Spark DataFrame plans.
+Each ``<name>.sql`` beside this module states one report over the raw tables or the warehouse models, both
+under their own names. The SQL is a test oracle only; the jobs themselves are Spark DataFrame plans.
 """
 
 from __future__ import annotations
@@ -12,29 +10,21 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_MODELS = "warehouse_models"
 
 
 def available() -> list[str]:
     """Names of the reports that have a reference statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _MODELS)
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def models_sql() -> str:
-    """The shared model CTEs (without the leading ``WITH``)."""
-    return (_HERE / f"{_MODELS}.sql").read_text()
-
-
-def _body(name: str) -> str:
-    """A statement's text, with ``{other_report}`` placeholders replaced by those statements."""
+def reference_sql(name: str) -> str:
+    """The statement of report ``name``, with ``{other_report}`` placeholders replaced by those statements."""
     text = (_HERE / f"{name}.sql").read_text()
     for other in re.findall(r"\{(\w+)\}", text):
-        text = text.replace("{" + other + "}", _body(other).strip().rstrip(";"))
+        text = text.replace("{" + other + "}", reference_sql(other).strip().rstrip(";"))
     return text
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB statement of report ``name``, with the model CTEs in front."""
-    body = _body(name)
-    models = (_HERE / f"{_MODELS}.sql").read_text()
-    return f"WITH\n{models}\nSELECT * FROM (\n{body}\n) AS report"
+def reads_models(sql: str) -> bool:
+    """Whether a statement reads staged tables or marts, not raw tables alone."""
+    return re.search(r"\b(stg|dim|fact)_\w+", sql) is not None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder; a local session that names none gets a fresh temporary one."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that driver and executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="parcelmart-"))
+    return checkpoint_dir(spark)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "parcelmart",
                   scratch: str | None = None) -> SparkSession:
     """A local session for development and tests (UI off, AQE on, UTC, ANSI).

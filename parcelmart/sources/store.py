@@ -9,8 +9,12 @@ written table an external table in it, so users can ``spark.table(
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import shared_folder
+
 LAYERS = ("raw", "staging", "marts")
 
 
@@ -45,7 +49,10 @@ class WarehouseStore:
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace ``layer.name`` with ``df`` and return the table as stored."""
         path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
+        # Computed in full elsewhere first: a row that fails to parse leaves the old table as it was.
+        fresh = f"{shared_folder(self.spark)}/fresh-{uuid.uuid4().hex}"
+        df.write.parquet(fresh)
+        self.spark.read.schema(df.schema).parquet(fresh).write.mode("overwrite").parquet(path)
         if self.register:
             self.create_layers()
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")

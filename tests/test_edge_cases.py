@@ -3,10 +3,8 @@
 Every order, customer, product and payment row here is made up for the tests.
 """
 
-import bisect
 import datetime as dt
 import random
-from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.numeric import ratio_half_away
 from parcelmart.functions.time import whole_days, whole_hours
-from parcelmart.operators.keys import range_bounds, with_dense_key
+from parcelmart.operators.keys import with_dense_key
 from parcelmart.operators.percentiles import rank_rule_percentiles
 from parcelmart.plans import analysis, delivery, profiling
 from parcelmart.plans.warehouse import Warehouse
@@ -230,10 +228,10 @@ def test_dense_keys_on_a_hot_timestamp_stay_dense_and_balanced(spark):
     keyed = with_dense_key(df, "sk", ["t", "id"], ranges=8)
     got = sorted((r.t, r.id, r.sk) for r in keyed.collect())
     assert [sk for _, _, sk in got] == list(range(1, len(rows) + 1))
-    bounds = range_bounds(df, ["t", "id"], 8)
-    per_range = Counter(bisect.bisect_right(bounds, (t, i)) for t, i, _ in got)
-    # The hot instant is split across ranges: no range holds much more than its share.
-    assert len(bounds) >= 6 and max(per_range.values()) <= 2 * len(rows) / 8
+    # The hot instant is split across files of the stored copy: none holds much more than its share.
+    stored = spark.read.parquet(*keyed.inputFiles())
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) >= 7 and max(sizes) <= 2 * len(rows) / 8
 
 
 def test_dense_keys_order_null_fields_first(spark):

@@ -1,7 +1,5 @@
 """Plan checks: reports stay in the JVM, and no fact-sized input is windowed in one partition."""
 
-import re
-
 import pytest
 
 from parcelmart import jobs
@@ -26,13 +24,8 @@ def test_reports_run_without_python(spark, data_dir, name):
 def test_fact_keys_are_not_numbered_in_one_partition(spark, data_dir):
     wh = Warehouse.from_parquet(spark, f"{data_dir}/sf0.001", "2020-01-01 00:00:00")
     plan = wh.fact_order_items._jdf.queryExecution().optimizedPlan().toString()
-    # Every row_number window is partitioned (by key range); the only unpartitioned
-    # window runs over the per-range counts.
-    numbered = 0
-    for line in plan.splitlines():
-        if "Window [" in line and "row_number()" in line:
-            numbered += 1
-            assert re.search(r"windowspecdefinition\(_key_range", line), line
-        if "Window [" in line and "windowspecdefinition(_key_range" not in line and "row_number" not in line:
-            assert "_key_rows" in line, line
-    assert numbered >= 1
+    # Rows are numbered as they are stored, so the joins ran once and only the counts per partition
+    # are windowed.
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("sum(_rows" in line for line in windows) and "row_number()" not in plan
+    assert sum("Join" in line for line in plan.splitlines()) == 1

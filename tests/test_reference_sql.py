@@ -2,12 +2,11 @@
 
 import decimal
 
-import duckdb
 import pytest
 
 from parcelmart import jobs
 from parcelmart.plans.reference_sql import available, reference_sql
-from parcelmart.sources.raw import RAW_COLUMNS
+from tests.conftest import duck_tables
 
 
 def _norm(v):
@@ -23,12 +22,9 @@ def _rows(rows):
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
-def duck(request, data_dir):
+def duck(request, spark, data_dir):
     folder = f"{data_dir}/{request.param}"
-    con = duckdb.connect()
-    for t in RAW_COLUMNS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return folder, con
+    return folder, duck_tables(spark, folder)
 
 
 @pytest.mark.parametrize("name", available())
