@@ -16,7 +16,7 @@ from ..operators.percentiles import DEFAULT_PERCENTS
 from ..operators.sketches import approx_percentiles, heavy_hitters
 from .analysis import COHORT_START, MIN_SHIPMENTS, _counting_orders
 
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 HEAVY_SHARE = 0.01
 HEAVY_SLACK = 0.001
 
