@@ -6,11 +6,9 @@ rows take the incoming values and the merge's build time; identical and
 untouched rows keep theirs, so replaying an extract changes nothing.  Rows
 are never deleted.
 
-Parquet has no in-place MERGE.  Small tables (aggregate sinks) are written
-as a new version folder and the current version is switched afterwards, so
-a merge stopped part-way leaves the previous version current.  Large tables
-are partitioned (:class:`PartitionedTable`) and a merge rewrites only the
-partitions its rows touch.
+Parquet has no in-place MERGE.  Small tables (aggregate sinks) are written anew as a whole; large ones are
+partitioned (:class:`PartitionedTable`) and a merge rewrites only the partitions that hold or receive its keys.
+Both switch to their new version in one step, so a merge that stops part-way changes nothing and can be repeated.
 """
 
 from __future__ import annotations
@@ -18,13 +16,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.store import WarehouseStore
+from ..sources.versions import VersionedTable
 from .staging import LOADED_AT
 
 
+def latest_rows(df: DataFrame, key: str | Sequence[str], arrival: str | None = None) -> DataFrame:
+    """One row per key: the one with the greatest ``arrival``, a column that is left out of the result.
+
+    Without ``arrival``, and where it ties, the greatest row by its columns in order stays, so reruns agree.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = [c for c in df.columns if c != arrival]
+    row = F.struct(*columns)
+    order = F.struct(arrival, row) if arrival else row
+    return df.groupBy(*[F.col(k).alias(f"key_{k}") for k in keys]).agg(F.max_by(row, order).alias("row")).select("row.*")
+
+
 def merge_by_key(target: DataFrame, incoming: DataFrame, key: str | Sequence[str],
                  loaded_at: Column | None = None) -> DataFrame:
     """The target after upserting ``incoming`` (the target's columns) by ``key``.
@@ -55,106 +65,57 @@ def merge_by_key(target: DataFrame, incoming: DataFrame, key: str | Sequence[str
     return joined.select(*cols, stamp)
 
 
-class VersionedTable:
-    """A table whose contents are immutable version folders plus a pointer to the current one."""
-
-    def __init__(self, store: WarehouseStore, layer: str, name: str):
-        self.store = store
-        self.base = store.path(layer, name)
-
-    def _pointer(self) -> str:
-        return f"{self.base}/_current"
-
-    def current(self) -> str | None:
-        """Path of the current version, or None before the first commit."""
-        spark = self.store.spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(self._pointer())
-        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-            return None
-        rows = spark.read.text(self._pointer()).collect()
-        return rows[0].value if rows else None
-
-    def read(self) -> DataFrame:
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"{self.base} has no current version")
-        return self.store.spark.read.parquet(version)
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version, then make it current."""
-        version = f"{self.base}/v_{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(version)
-        self.store.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode(
-            "overwrite").text(self._pointer())
-        return self.read()
-
-
 def upsert(table: VersionedTable, incoming: DataFrame, key: str | Sequence[str],
            loaded_at: Column | None = None) -> DataFrame:
     """Merge ``incoming`` into ``table`` by ``key`` and commit the result as the new version."""
-    if table.current() is None:
-        return table.commit(incoming.select(*incoming.columns))
+    if not table.exists():
+        return table.commit(incoming)
     rows = incoming.drop(LOADED_AT) if loaded_at is not None else incoming
     return table.commit(merge_by_key(table.read(), rows, key, loaded_at))
 
 
-class PartitionedTable:
+class PartitionedTable(VersionedTable):
     """A Parquet table partitioned by a value derived from each row, merged partition by partition.
 
-    ``partition_of`` maps rows to their partition value (for orders, the
-    purchase month) and must not change for a key.  A merge reads only the
-    partitions the incoming rows touch (partition pruning), merges them by
-    key, stages the result, and replaces just those partitions with a
-    dynamic partition overwrite; untouched partitions are never rewritten.
-    A merge stopped part-way is repaired by replaying it, because merging is
-    idempotent.
+    ``partition_of`` gives a row's partition as text that can stand in a folder name; NULL is a partition too.
+    There must be few enough partitions to list them, such as months.  A merge looks up which partitions hold
+    the incoming keys, reading only the columns this takes, because a changed row may move to another one.
     """
 
-    def __init__(self, spark, path: str, partition_column: str, partition_of: Callable[[DataFrame], Column]):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, partition_column: str, partition_of: Callable[[DataFrame], Column]):
+        super().__init__(spark, path)
         self.partition_column = partition_column
         self.partition_of = partition_of
 
-    def _fs_path(self, path: str):
-        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        p, fs = self._fs_path(self.path)
-        return fs.exists(p)
-
-    def read(self) -> DataFrame:
-        """The table's rows without the partition column."""
-        return self.spark.read.parquet(self.path).drop(self.partition_column)
-
-    def _with_partition(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.partition_column, self.partition_of(df))
-
-    def _replace_partitions(self, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_column).parquet(self.path))
+    def _placed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.partition_column, F.coalesce(self.partition_of(df), F.lit("none")))
 
     def merge(self, incoming: DataFrame, key: str | Sequence[str], loaded_at: Column | None = None) -> DataFrame:
-        """Upsert ``incoming`` (the table's columns) by ``key``; returns the whole table."""
-        rows = self._with_partition(incoming)
+        """Upsert ``incoming`` (the table's columns) by ``key``; returns the whole table.
+
+        Of incoming rows that share a key, :func:`latest_rows` picks one.
+        """
+        keys = [key] if isinstance(key, str) else list(key)
+        rows = latest_rows(incoming, keys)
         if not self.exists():
-            self._replace_partitions(rows)
-            return self.read()
-        touched = [r[0] for r in rows.select(self.partition_column).distinct().collect()]
-        current = self.spark.read.parquet(self.path).where(F.col(self.partition_column).isin(touched))
-        data = incoming.drop(LOADED_AT) if loaded_at is not None else incoming
-        merged = self._with_partition(merge_by_key(current.drop(self.partition_column), data, key, loaded_at))
-        # The touched partitions are read by the merge, so stage them before replacing.
-        staging = f"{self.path}__merge_{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").partitionBy(self.partition_column).parquet(staging)
-        self._replace_partitions(self.spark.read.parquet(staging))
-        p, fs = self._fs_path(staging)
-        fs.delete(p, True)
+            return self._replace(rows, set())
+        held = self._placed(self.read()).join(incoming.select(*keys), keys, "left_semi")
+        touched = {r[0] for r in held.select(self.partition_column).union(
+            self._placed(incoming).select(self.partition_column)).distinct().collect()}
+        data = rows.drop(LOADED_AT) if loaded_at is not None else rows
+        return self._replace(merge_by_key(self.read(touched), data, keys, loaded_at), touched)
+
+    def _replace(self, df: DataFrame, touched: set[str]) -> DataFrame:
+        """Store ``df`` in place of the ``touched`` partitions; the others keep their folders."""
+        folder = f"data-{uuid.uuid4().hex}"
+        self._placed(df).write.partitionBy(self.partition_column).parquet(f"{self.path}/{folder}")
+        prefix = f"{self.partition_column}="
+        fresh = {name.removeprefix(prefix): f"{folder}/{name}" for name in self._listed(folder) if name.startswith(prefix)}
+        self._switch({part: kept for part, kept in self.folders().items() if part not in touched} | fresh, df.schema)
         return self.read()
 
 
-def staged_orders_table(spark, path: str) -> PartitionedTable:
-    """The staged orders as a table partitioned by purchase month (fixed for an order)."""
+def staged_orders_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The staged orders as a table partitioned by purchase month."""
     return PartitionedTable(spark, path, "purchase_month",
                             lambda df: F.date_format(df["order_purchase_timestamp"], "yyyy-MM"))

@@ -182,14 +182,14 @@ class PublishedWarehouse(Warehouse):
         df = self.checked(name) if layer == "staging" else self.model(name)
         if name == "dim_product":
             _require_no_nulls(df, "product_category")
-        stored = self.store.write(df, layer, name)
+        check = None
         if name in MART_KEYS:
-            # Dense keys are unique by construction; this guards the stored table.
-            enforce(stored.select(MART_KEYS[name]), TableContract(name, (MART_KEYS[name],)))
+            # Dense keys are unique by construction; this guards the stored rows before they replace the old ones.
+            check = lambda rows: enforce(rows.select(MART_KEYS[name]), TableContract(name, (MART_KEYS[name],)))
+        stored = self.store.write(df, layer, name, check)
         self.__dict__[name] = stored
         return stored
 
-
     def publish_all(self, names=STAGING_MODELS + MART_MODELS, parallel: int = 4) -> dict[str, DataFrame]:
         """Publish ``names`` in lineage waves; models of one wave are built concurrently.
 

@@ -11,6 +11,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .versions import VersionedTable
+
 # Column names of each raw table, in extract file order ("lenght" is the
 # source system's own spelling).
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -99,6 +101,6 @@ class RawTables:
         layer_path = layer_path.rstrip("/")
 
         def load(table: str) -> DataFrame:
-            return spark.read.schema(raw_schema(table)).parquet(f"{layer_path}/{table}")
+            return VersionedTable(spark, f"{layer_path}/{table}").read()
 
         return cls(spark, loader=load)

@@ -1,19 +1,18 @@
-"""Warehouse storage: three layers of Parquet tables, replaced on every write.
+"""Warehouse storage: three layers of Parquet tables, replaced as a whole on every write.
 
-A table lives at ``{root}/{layer}/{name}``.  Writes always overwrite, so a
-rebuild, including one restarted after a failure part-way, gives the same
-tables and never appends.  Each layer is also a catalog namespace and each
-written table an external table in it, so users can ``spark.table(
-"marts.fact_orders")``.
+A table lives at ``{root}/{layer}/{name}``.  A write adds a complete new version and then makes it current
+(:mod:`parcelmart.sources.versions`), so a rebuild that fails part-way leaves the old table, and a repeated
+one never appends.  Each layer is also a catalog namespace and each written table an external table in it,
+so users can ``spark.table("marts.fact_orders")``.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import shared_folder
+from .versions import VersionedTable
 
 LAYERS = ("raw", "staging", "marts")
 
@@ -46,18 +45,22 @@ class WarehouseStore:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
-    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace ``layer.name`` with ``df`` and return the table as stored."""
-        path = self.path(layer, name)
-        # Computed in full elsewhere first: a row that fails to parse leaves the old table as it was.
-        fresh = f"{shared_folder(self.spark)}/fresh-{uuid.uuid4().hex}"
-        df.write.parquet(fresh)
-        self.spark.read.schema(df.schema).parquet(fresh).write.mode("overwrite").parquet(path)
+    def table(self, layer: str, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(layer, name))
+
+    def write(self, df: DataFrame, layer: str, name: str,
+              check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Replace ``layer.name`` with ``df`` and return the table as stored.
+
+        ``check`` sees the stored rows before they become current and may raise to keep the old table.
+        """
+        table = self.table(layer, name)
+        stored = table.commit(df, check)
         if self.register:
             self.create_layers()
             self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-            self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
-        return self.read(layer, name)
+            self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{table.path}/{table.folders()['all']}'")
+        return stored
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.table(layer, name).read()

@@ -30,10 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.numeric import ratio_half_away
 from ..functions.time import whole_days, whole_hours
 from ..plans.analysis import TREND_START
-from ..plans.merge import PartitionedTable, VersionedTable, upsert
+from ..plans.merge import PartitionedTable, latest_rows, upsert
 from ..plans.staging import stage_orders
 from ..plans.warehouse import build_stamp
 from ..sources.raw import raw_schema
+from ..sources.versions import VersionedTable
 
 SESSION_GAP = "86400000001 microseconds"  # a gap of exactly 24 hours still continues a session
 
@@ -156,14 +157,15 @@ def orders_upsert_stream(spark: SparkSession, source_dir: str, target: Partition
                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch of staged order headers into ``target`` by order_id.
 
-    The target is partitioned by purchase month, so a batch rewrites only the
-    months its orders fall in (recent ones, plus those of late arrivals).
+    The target is partitioned by purchase month, so a batch rewrites only the months its orders lie in, before
+    or after.  Of an order that comes more than once in a batch, the last row of the newest file counts.
     """
-    raw = read_stream(spark, source_dir, "order_headers", files_per_batch)
+    position = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    raw = read_stream(spark, source_dir, "order_headers", files_per_batch).select("*", position.alias("arrival"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stamp = build_stamp(_dt.datetime.now())
-        target.merge(stage_orders(batch, stamp).dropDuplicates(["order_id"]), "order_id", stamp)
+        target.merge(stage_orders(latest_rows(batch, "order_id", "arrival"), stamp), "order_id", stamp)
 
     return _start(raw, checkpoint, write, "append", available_now)
 

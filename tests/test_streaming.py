@@ -4,10 +4,10 @@ import datetime as dt
 import tempfile
 
 from parcelmart.plans import analysis
-from parcelmart.plans.merge import VersionedTable, staged_orders_table
+from parcelmart.plans.merge import staged_orders_table
 from parcelmart.plans.warehouse import Warehouse
 from parcelmart.sources.raw import raw_schema
-from parcelmart.sources.store import WarehouseStore
+from parcelmart.sources.versions import VersionedTable
 from parcelmart.streaming import orders as streams
 
 from .conftest import make_raw
@@ -29,7 +29,7 @@ def test_late_purchase_merges_two_sessions_after_restart(spark):
     late = [_order(3, "c3", "2018-01-02 10:00:00")]
     customers = make_raw(spark, customers=[(f"c{i}", "person-a", "01000", "x", "SP") for i in (1, 2, 3)])
     stg_customers = Warehouse(customers).stg_customers
-    sink = VersionedTable(WarehouseStore(spark, root, register=False), "marts", "sessions")
+    sink = VersionedTable(spark, f"{root}/sessions")
     source, checkpoint = f"{root}/source", f"{root}/checkpoint"
 
     _land(spark, first, source)
@@ -49,7 +49,7 @@ def test_daily_metrics_and_upsert_survive_a_restart(spark):
              for i in range(1, 7)]
     wave2 = [_order(7, "c7", "2018-01-01 23:00:00", delivered="2018-01-03 01:00:00"),
              _order(8, "c8", "2018-02-10 08:00:00", delivered="2018-02-20 08:00:00")]
-    source, sink = f"{root}/source", VersionedTable(WarehouseStore(spark, root, register=False), "marts", "daily")
+    source, sink = f"{root}/source", VersionedTable(spark, f"{root}/daily")
     target = staged_orders_table(spark, f"{root}/stg_orders")
     for wave in (wave1, wave2):
         _land(spark, wave, source)
@@ -72,7 +72,7 @@ def test_a_gap_of_exactly_a_day_continues_a_session(spark):
     rows = [_order(1, "c1", "2018-03-01 10:00:00"), _order(2, "c2", "2018-03-02 10:00:00"),
             _order(3, "c3", "2018-03-03 10:00:01")]
     customers = make_raw(spark, customers=[(f"c{i}", "person-b", "01000", "x", "SP") for i in (1, 2, 3)])
-    sink = VersionedTable(WarehouseStore(spark, root, register=False), "marts", "sessions")
+    sink = VersionedTable(spark, f"{root}/sessions")
     _land(spark, rows, f"{root}/source")
     streams.purchase_sessions_stream(spark, f"{root}/source", Warehouse(customers).stg_customers, sink,
                                      f"{root}/checkpoint").awaitTermination()
