@@ -172,10 +172,39 @@ def test_similar_lines_keep_their_first_occurrence(spark):
     line, long = prose(14, 12), prose(15, 150)
     rows = [(1, f"{line}\nshort\n{long}", "a"), (2, f"short\n{line.upper()}!\n{prose(16, 9)}", "a"), (3, None, "a"), (4, "", "a"),
             (5, long + " more\n" + line, "a"), (None, "short", None)]
-    found = {r.doc_id: r.text for r in similar_lines.without_repeated_lines(documents(spark, rows), max_bits=8).collect()}
+    found = {r.doc_id: r.text for r in similar_lines.without_repeated_lines(documents(spark, rows)).collect()}
     assert found == {1: rows[0][1], 2: f"short\n{prose(16, 9)}", 3: None, 4: "", 5: "", None: "short"}
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_similar_lines_equal_all_pairs(spark):
+    pick, lines = random.Random(20), []
+    for k, n in enumerate([5, 5, 6, 8, 9, 10, 12, 14, 15, 19, 20, 25, 40, 60, 100]):
+        base = prose(2000 + k, n).split()
+        lines.append(base)
+        for edits in (n // 5, n // 5, n // 5 + 1):  # as many as the similarity allows, and one more
+            copy = [[word] for word in base]
+            for at in pick.sample(range(n), edits):
+                copy[at] = pick.choice([["replaced" + str(pick.random())[2:]], [], [base[at], "more"]])
+            lines.append([word for words in copy for word in words])
+    lines = [x for x in lines if len(x) >= 5]
+    group = list(range(len(lines)))
+    for a, b in combinations(range(len(lines)), 2):
+        if 5 * word_edits(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b])):
+            group = [group[a] if g == group[b] else g for g in group]
+    expected = {k for k, g in enumerate(group) if g in group[:k]}
+    docs = documents(spark, [(k, " ".join(x), "a") for k, x in enumerate(lines)])
+    assert len(expected) >= 25 and {r.doc_id for r in similar_lines.repeated_lines(docs).collect()} == expected
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     pages = [(1, "http://a", "<p>one"), (2, "http://b", "same"), (3, "http://c", "same"), (3, "http://c", "same"), (4, None, None),
              (None, "http://d", "same"), (6, "u r l", "é" * 5000)]
