@@ -173,7 +173,15 @@ def test_similar_lines_keep_their_first_occurrence(spark):
     rows = [(1, f"{line}\nshort\n{long}", "a"), (2, f"short\n{line.upper()}!\n{prose(16, 9)}", "a"), (3, None, "a"), (4, "", "a"),
             (5, long + " more\n" + line, "a"), (None, "short", None)]
     found = {r.doc_id: r.text for r in similar_lines.without_repeated_lines(documents(spark, rows)).collect()}
-    assert found == {1: rows[0][1], 2: f"short\n{prose(16, 9)}", 3: None, 4: "", 5: "", None: "short"}
+    assert found == {1: f"{line}\n{long}", 2: prose(16, 9), 3: None, 4: "", 5: "", None: "short"}
+
+
+def test_equal_lines_of_any_length_and_script_are_repeats(spark):
+    chinese, thai = "今天天气很好我们一起去公园散步吧", "วันนี้อากาศดีมาก"
+    rows = [(1, f"One.\n\n{chinese}\n{thai}\n* * *", "a"), (2, f"one\n\n{thai}\n***\n---\ntwo", "a"),
+            (3, f"{chinese.replace('公', '花')}\n \n今天\nOne two", "a"), (4, "今天\n昨天", "a")]
+    found = {r.doc_id: r.text for r in similar_lines.without_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "\n---\ntwo", 3: " \n今天\nOne two", 4: "昨天"}
 
 
 def word_edits(a, b):
@@ -195,7 +203,6 @@ def test_similar_lines_equal_all_pairs(spark):
             for at in pick.sample(range(n), edits):
                 copy[at] = pick.choice([["replaced" + str(pick.random())[2:]], [], [base[at], "more"]])
             lines.append([word for words in copy for word in words])
-    lines = [x for x in lines if len(x) >= 5]
     group = list(range(len(lines)))
     for a, b in combinations(range(len(lines)), 2):
         if 5 * word_edits(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b])):
