@@ -1,8 +1,9 @@
 """WARC archives: writing crawled pages with revisit records, and reading archives that may be damaged.
 
 Archives hold one gzip member per record. The reader checks each member's checksum, each record's length
-and each payload's digest. After a failed check it looks for the next member, or in plain text for the
-next version line, recovers what follows and reports the bytes between as a gap.
+and each payload's digest. After a failed check it looks for the next member or version line, whichever comes
+first, recovers what follows and reports the bytes between as a gap. Of a damaged member it recovers the
+records before the damage.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ REVISIT_BYTES = 0
 CHUNK = 1 << 20
 MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -127,42 +129,96 @@ def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(inflate.unused_data)
 
 
-def _next_member(file: pa.NativeFile, at: int, size: int) -> int:
+def _inflate_to_fault(inflate, data: bytes) -> tuple[bytes, bool]:
+    """What ``data`` yields before its first fault, to the byte, and whether it has none."""
+    before = inflate.copy()
+    try:
+        return inflate.decompress(data), True
+    except zlib.error:
+        if len(data) == 1:
+            return b"", False
+    half = len(data) // 2
+    first, sound = _inflate_to_fault(before, data[:half])
+    return (first + _inflate_to_fault(before, data[half:])[0] if sound else first), False
+
+
+def _before_damage(file: pa.NativeFile, at: int) -> list[Record]:
+    """Records at the start of the damaged gzip member at ``at``, up to the last one that its digest confirms.
+
+    Damage can lie well before the byte at which inflating fails, so later records may hold it. If only the
+    member's checksum fails, any record's header may be wrong, and none is returned.
+    """
+    inflate, parts, sound = zlib.decompressobj(31), [], True
+    file.seek(at)
+    while sound and not inflate.eof and (chunk := file.read(CHUNK)):
+        part, sound = _inflate_to_fault(inflate, chunk)
+        parts.append(part)
+    records, confirmed = [], 0
+    for record in parse_records(b"".join(parts)):
+        if record.fault:
+            return records[:confirmed]
+        records.append(record)
+        if record.fields.get("warc-type") == "response" and record.fields.get("warc-payload-digest", "").startswith("sha1:"):
+            confirmed = len(records)
+    return records if sound else []
+
+
+def _next_start(file: pa.NativeFile, at: int, size: int) -> int:
+    """Where the next gzip member or version line may start, from ``at`` on."""
     while at < size:
         file.seek(at)
         chunk = file.read(CHUNK)
-        found = chunk.find(MEMBER)
-        if found >= 0:
-            return at + found
-        at += max(len(chunk) - len(MEMBER) + 1, 1)
+        found = _START.search(chunk)
+        if found:
+            return at + found.start()
+        at += max(len(chunk) - 9, 1)  # a version line has 10 bytes
     return size
 
 
 def read_archive(file: pa.NativeFile) -> Iterator[Record]:
     """Records and gaps of an archive in file order, compressed by member or plain.
 
-    Offsets are the file's; those of several records in one member are the member's. One member, or one
-    plain file, is held in memory.
+    Offsets are the file's; those of several records in one member are the member's. A damaged member is a
+    gap even where its first records are recovered; they come before it, with its offset and no length. One
+    member, or one file with plain records, is held in memory.
     """
-    size = file.size()
-    file.seek(0)
-    if _VERSION.match(file.read(10)):
-        file.seek(0)
-        yield from parse_records(file.read())
-        return
-    at, bad, fault = 0, None, ""
+    size, plain = file.size(), None
+    at, bad, fault, recovered = 0, None, "", []
     while at < size:
+        file.seek(at)
+        head, early = file.read(10), []
         try:
-            data, end = _member(file, at)
+            if _VERSION.match(head):
+                if plain is None:
+                    file.seek(0)
+                    plain = file.read()
+                record, end = parse_record(plain, at)
+                # Members can hold text as it is; what was recovered from one isn't reported again.
+                found = [] if (record.fields, record.block) in recovered else [record]
+            elif head.startswith(MEMBER):
+                try:
+                    data, end = _member(file, at)
+                except ValueError:
+                    early = _before_damage(file, at)
+                    raise
+                found = [Record(at, end - at, r.fields, r.block, r.fault) for r in parse_records(data)]
+            else:
+                raise ValueError("no member or version line")
         except ValueError as error:
-            bad, fault = (at, str(error)) if bad is None else (bad, fault)
-            at = _next_member(file, at + 1, size)
+            if early and bad is not None:
+                yield Record(bad, at - bad, fault=fault)
+            if early:
+                yield from (Record(at, 0, r.fields, r.block) for r in early)
+                recovered = [(r.fields, r.block) for r in early]
+            bad, fault = (at, str(error)) if bad is None or early else (bad, fault)
+            at = _next_start(file, at + 1, size)
             continue
-        if bad is not None:
-            yield Record(bad, at - bad, fault=fault)
-            bad = None
-        for record in parse_records(data):
-            yield Record(at, end - at, record.fields, record.block, record.fault)
+        # Within a gap, a member without any record is part of a damaged record's payload.
+        if bad is None or any(not r.fault for r in found):
+            if bad is not None:
+                yield Record(bad, at - bad, fault=fault)
+                bad, recovered = None, []
+            yield from found
         at = end
     if bad is not None:
         yield Record(bad, size - bad, fault=fault)

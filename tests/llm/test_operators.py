@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small rows made up for the tests, odd ones included."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -7,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -240,6 +242,22 @@ def test_plain_archive_recovers_at_the_next_version_line():
     assert [r.fault for r in found] == [None, "wrong length", None] and found[2].payload == b"x" * 7
 
 
+def test_damaged_archives_lose_only_the_damaged_record():
+    """The damage is made up for the test."""
+    good = [warc.page_record(k, "u", random.Random(k).randbytes(3000), None, False, "2020-01-01T00:00:00Z") for k in range(5)]
+    ids = lambda data: [r.fault or int(r.fields["warc-record-id"][10:-1]) for r in warc.read_archive(pa.BufferReader(data))]
+    plain = b"".join(good)
+    assert ids(plain) == [0, 1, 2, 3, 4]
+    assert ids(b"XXXX" + plain[4:]) == ["no member or version line", 1, 2, 3, 4]
+    member = gzip.compress(good[3])
+    assert ids(b"XXXX" + good[0][4:] + member + good[4]) == ["no member or version line", 3, 4]
+    for level in (0, 6):  # text as it is, and compressed
+        several = bytearray(gzip.compress(b"".join(good[:3]), level))
+        several[len(several) * 5 // 6] ^= 0xFF
+        found = ids(bytes(several) + member + gzip.compress(good[4]))
+        assert found[:2] == [0, 1] and found[-2:] == [3, 4] and found[2:-2] == ["damaged member"]
+
+
 def test_token_counts_equal_the_library():
     model = sentencepiece.SentencePieceProcessor(
         model_file=os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE))
