@@ -11,43 +11,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmart.llm.licence_notices import NOTICES, Notice
 from parcelmart.llm.storage import read_table
 
 #: Phrases that name a licence family wherever they stand, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-
-
-@dataclass(frozen=True)
-class Notice:
-    """A licence's usual wording and the phrases that a copy of it can't lack."""
-
-    label: str
-    text: str
-    keys: tuple[str, ...]
-
-
-NOTICES = (
-    Notice("mit", "released under the mit license", ("mit license",)),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-           ("permission is hereby granted free of charge",)),
-    Notice("apache-2.0", "licensed under the apache license version 2 0", ("apache license version 2 0",)),
-    Notice("gpl-2.0", "licensed under the gnu general public license version 2", ("general public license version 2",)),
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3", ("general public license version 3",)),
-    Notice("lgpl", "licensed under the gnu lesser general public license", ("lesser general public license",)),
-    Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           ("redistribution and use in source and binary forms",)),
-    Notice("cc-by-4.0", "licensed under cc by 4 0", ("cc by 4 0",)),
-    Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0", ("cc by sa 4 0",)),
-    Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("cc by nc 4 0",)),
-    Notice("cc0-1.0", "dedicated to the public domain under cc0 1 0", ("cc0 1 0",)),
-)
 #: Share of a notice's IDF weight that must agree on one offset.
 AGREEMENT = 0.6
 

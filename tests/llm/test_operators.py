@@ -155,6 +155,26 @@ def test_licence_phrases_and_notices(spark):
     assert found[2].labels == "apache,apache-2.0" and found[10].labels == ""
 
 
+def test_licence_versions_in_common_wordings(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public "
+              "License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa-3.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        header.format("", 3): "gpl,gpl-3.0", header.format("", 2): "gpl,gpl-2.0", header.format("Affero ", 3): "agpl,agpl-3.0,gpl",
+        header.format("Lesser ", "2.1"): "gpl,lgpl,lgpl-2.1",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "gpl,gpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "mpl-2.0",
+        "We took a walk in the commons, version 3 of the plan, free of charge.": ""}
+    rows = [(k, t, "a") for k, t in enumerate(texts)] + [(k, prose(k, 50), "a") for k in range(100, 130)]
+    found = {r.doc_id: r.labels for r in licences.scan_licences(documents(spark, rows)).collect()}
+    assert {t: found[k] for k, t in enumerate(texts)} == texts
+
+
 def test_benchmark_items_are_found_and_clean_documents_are_not(spark):
     items = [(k, f"{prose(k, 15)}. {prose(k + 50, 8)}.") for k in range(40)] + [(90, None), (91, ""), (92, prose(999, 9))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
