@@ -469,5 +469,5 @@ def approx_heavy_sellers(spark, data_dir):
 def warehouse_site_clusters(spark, data_dir, k: int = sites.SITES):
     """k candidate fulfilment sites from order-weighted customer zip centroids."""
     wh = marts(spark, data_dir)
-    points = sites.demand_points(wh.fact_orders, wh.stg_customers, delivery.zip_centroids(wh.raw["geolocation"]))
+    points = sites.customer_demand(wh.fact_orders, wh.stg_customers, delivery.zip_centroids(wh.raw["geolocation"]))
     return sites.warehouse_site_clusters(points, k)
