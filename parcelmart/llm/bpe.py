@@ -32,8 +32,23 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 LEAF_CHARS = 4096
 #: Tokens on each side of a join that are encoded anew at first.
 WINDOW_TOKENS = 8
-#: Distinct words whose ids are kept between texts of one task.
-MEMORY_WORDS = 1 << 20
+#: Distinct words whose ids are kept between texts of one task, and words that are encoded in one text.
+MEMORY_WORDS, WORDS_AT_ONCE = 1 << 18, 1000
+#: Bytes of text whose words are held at once.
+PORTION_BYTES = 1 << 21
+
+
+def portions(texts: pa.Array) -> Iterator[list[bytes | str]]:
+    """The texts of a column, NULL as empty, in lists that hold about PORTION_BYTES or one longer text."""
+    part, size, empty = [], 0, "" if pa.types.is_string(texts.type) else b""
+    for text in texts:
+        part.append(text.as_py() or empty)
+        size += len(part[-1])
+        if size >= PORTION_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 class WordEncoder:
@@ -44,7 +59,11 @@ class WordEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[bytes, list[int]] = {}
+        self.mark = (json.loads(definition)["model"]["end_of_word_suffix"] or "").encode()
+        tokens = [self.library.id_to_token(i) for i in range(self.library.get_vocab_size())]
+        self.sizes = np.array([len(t.removesuffix(self.mark.decode())) for t in tokens])  # a character stands for a byte
+        self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.known: dict[bytes, bytes] = {}  # ids as 32-bit numbers
 
     @cached_property
     def _merges(self) -> tuple[Tokenizer, Tokenizer, list[int]]:
@@ -56,26 +75,43 @@ class WordEncoder:
                 Tokenizer(models.BPE(model["vocab"], merges, end_of_word_suffix=model["end_of_word_suffix"])),
                 [sizes.get(i, 0) for i in range(max(sizes) + 1)])
 
-    def encode(self, text: bytes) -> list[int]:
-        """Ids of a UTF-8 text, without added special tokens; their strings in the text are special tokens."""
-        words = text.split()
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of UTF-8 texts, without added special tokens; their strings in a text are special tokens."""
+        split = [text.split() for text in texts]
         if len(self.known) > MEMORY_WORDS:
             self.known = {}
-        fresh = [w for w in set(words) if w not in self.known]
-        short = [w for w in fresh if len(w) <= self.leaf_chars]
-        found = self.library.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)
-        self.known.update(zip(short, (e.ids for e in found)))
-        self.known.update((w, self._long_word(w.decode())) for w in fresh if len(w) > self.leaf_chars)
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        fresh = [w for w in set(chain.from_iterable(split)) if w not in self.known]
+        plain = [w for w in fresh if len(w) <= self.leaf_chars and self.mark not in w]
+        for k in range(0, len(plain), WORDS_AT_ONCE):
+            self._plain_words(plain[k:k + WORDS_AT_ONCE])
+        for word in fresh:
+            if word not in self.known:
+                ids = (self._long_word(word.decode()) if len(word) > self.leaf_chars
+                       else self.library.encode(word.decode(), add_special_tokens=False).ids)
+                self.known[word] = np.array(ids, np.int32).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+
+    def _plain_words(self, words: list[bytes]) -> None:
+        """Learn the words' ids from one text that holds them all, where its tokens have as many bytes as each word."""
+        text = b" ".join(words).decode()
+        ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        plain = (self.library.normalizer.normalize_str(text) if self.library.normalizer else text).encode().split(b" ")
+        ends, stops = np.cumsum(self.sizes[ids]), np.cumsum([len(w) for w in plain])
+        cuts = np.searchsorted(ends, stops, "right")
+        if len(plain) == len(words) and len(ids) and ends[-1] == stops[-1] and (ends[cuts - 1] == stops).all():
+            data, cuts = ids.tobytes(), (4 * cuts).tolist()
+            self.known.update(zip(words, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+        elif len(words) > 1:
+            self._plain_words(words[::2])
+            self._plain_words(words[1::2])
 
     def _long_word(self, word: str) -> list[int]:
         """Ids of text without ASCII white space, part by part as the library splits it."""
-        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
-        cut = regex.compile(r"(\L<special>)", special=list(special)) if special else None
+        cut = regex.compile(r"(\L<special>)", special=list(self.special)) if self.special else None
         ids: list[int] = []
         for part in cut.split(word) if cut else [word]:
-            if part in special:
-                ids.append(special[part])
+            if part in self.special:
+                ids.append(self.special[part])
             elif part:
                 plain = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
                 for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(plain):
@@ -109,11 +145,6 @@ class WordEncoder:
             width *= 2
 
 
-def _id_lists(ids: list[list[int]]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, ids)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])))
-
-
 def with_ids(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """doc_id and ids (array<int>) of each document, for the tokenizers file ``vocabulary``.
 
@@ -126,8 +157,10 @@ def with_ids(docs: DataFrame, vocabulary: str, leaf_chars: int = LEAF_CHARS) ->
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition, leaf_chars)
         for batch in batches:
-            ids = [encoder.encode(text.as_py() or b"") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(ids)], ["doc_id", "ids"])
+            ids = list(chain.from_iterable(map(encoder.encode, portions(batch.column(1)))))
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
             .mapInArrow(apply, "doc_id long, ids array<int>"))

@@ -30,7 +30,7 @@ def test_unsplit_text_equals_the_library_for_any_cut(vocabulary):
         for size in (1, 2, 8, 9, 50, 400, 3000):
             text = "".join(pick.choice(letters) for _ in range(size))
             for encoder in encoders:
-                assert encoder.encode(text.encode()) == library.encode(text, add_special_tokens=False).ids
+                assert encoder.encode([text.encode()])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_ids_and_their_text_equal_the_library(spark, vocabulary):
