@@ -21,19 +21,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from parcelmart.llm.bpe import portions
 from parcelmart.llm.storage import read_table, stored
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A pair is kept as one number, B's id above these bits and A's below.
 A_BITS = 24
-#: Distinct words whose alignment is kept between texts of one task, and the longest of them.
-MEMORY_WORDS, WORD_CHARS = 1 << 19, 100
+#: Distinct words whose alignment is kept between texts of one task, and words that are encoded in one text.
+MEMORY_WORDS, WORDS_AT_ONCE = 1 << 17, 1000
 _MARK = "▁"
 #: A space between anything but white space and more text: both vocabularies start a token there.
 _WORD_START = re.compile(r"(?<=\S) (?!\Z)")
@@ -61,50 +63,71 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_MARK, " ").encode()
                         for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes))
+        # Each token's id as text, by what follows it: the next id of its side, the other side, a group or nothing.
+        self.names = pa.array([f"{i}{end}" for end in (",", "|", ";", "") for i in range(max(len(self.a_bytes), len(self.b_bytes)))])
         self.splits = not any(re.search(f"[^{_MARK}]{_MARK}", p) for p in pieces)
-        self.known: dict[str, tuple[int, int, str, list[int]] | None] = {}
+        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
 
-    def align(self, text: str) -> tuple[int, int, str, list[int]] | None:
-        """Tokens of A and of B, groups as text, and linked pairs; None for a text without tokens.
+    def align(self, texts: list[str]) -> list[tuple[int, int, str | None, np.ndarray]]:
+        """Tokens of A and of B, groups as text, and linked pairs of each text.
 
         Groups read ``a1,a2|b1;a3|b2,b3``, ids of A before those of B. A text whose tokens don't give back its
-        bytes, one space in front, counts as having none.
+        bytes, one space in front, counts as having none; its groups are None.
         """
-        if not text:
-            return None
-        words = _WORD_START.split(text) if self.splits else [text]
+        split = [_WORD_START.split(text) if self.splits else [text] for text in texts]
         if len(self.known) > MEMORY_WORDS:
             self.known = {}
-        fresh = [w for w in set(words) if w not in self.known]
-        in_a = self.a.encode_batch_fast([" " + w for w in fresh], add_special_tokens=False)
-        self.known.update(zip(fresh, map(self._groups, fresh, (e.ids for e in in_a), self.b.encode(fresh, num_threads=1))))
-        found = [self.known[w] for w in words]
+        fresh = [w for w in set(chain.from_iterable(split)) if w not in self.known]
+        # A word that ends in white space could share a token with the next.
+        joinable = [w for w in fresh if self.splits and w and not w[-1].isspace()]
+        for k in range(0, len(joinable), WORDS_AT_ONCE):
+            self._learn(joinable[k:k + WORDS_AT_ONCE])
         for word in fresh:
-            if len(word) > WORD_CHARS:
-                del self.known[word]
-        if None in found:
-            return None
-        n_a, n_b, groups, pairs = zip(*found)
-        return sum(n_a), sum(n_b), ";".join(groups), list(chain.from_iterable(pairs))
-
-    def _groups(self, word: str, a: list[int], b: list[int]) -> tuple[int, int, str, list[int]] | None:
-        in_a, in_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(in_a) == b"".join(in_b) == b" " + word.encode():
-            return None
-        ends_a, ends_b = np.cumsum([len(x) for x in in_a]), np.cumsum([len(x) for x in in_b])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, pairs, from_a, from_b = [], [], 0, 0
-        for to_a, to_b in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
-            pairs.append(b[to_b - 1] << A_BITS | a[to_a - 1])
-            from_a, from_b = to_a, to_b
-        return len(a), len(b), ";".join(groups), pairs
-
-
-def _run(links: list[list[int]]) -> tuple[pa.Array, pa.Array, pa.Array, pa.Array]:
+            if word not in self.known:
+                self._learn([word])
+        results = []
+        for text, words in zip(texts, split):
+            found = [self.known[w] for w in words]
+            if not text or None in found:
+                results.append((0, 0, None, np.zeros(0, np.int64)))
+            else:
+                n_a, n_b, groups, pairs = zip(*found)
+                results.append((sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(pairs), np.int64)))
+        return results
+
+    def _learn(self, words: list[str]) -> None:
+        """Align ``words`` as one text and cut the result at their ends."""
+        text = " ".join(words)
+        a = np.array(self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
+        b = np.array(self.b.encode(text), np.int64)
+        if not b"".join(self.a_bytes[i] for i in a) == b"".join(self.b_bytes[i] for i in b) == b" " + text.encode():
+            if len(words) == 1:
+                self.known[words[0]] = None
+            else:
+                self._learn(words[::2])
+                self._learn(words[1::2])
+            return
+        ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        stops = np.cumsum([len(w.encode()) + 1 for w in words])
+        # All tokens in the order in which their ids are written, each with what follows it.
+        follows_a, follows_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        follows_a[last_a], follows_b[last_b] = 1, np.where(np.isin(ends, stops), 3, 2)
+        group = np.concatenate([2 * np.searchsorted(ends, ends_a), 2 * np.searchsorted(ends, ends_b) + 1])
+        order = np.argsort(group, kind="stable")
+        names = self.names.take(pa.array((np.concatenate([a, b]) + np.concatenate([follows_a, follows_b]) * (len(self.names) // 4))[order]))
+        cuts_a, cuts_b, cuts = (np.append(0, np.searchsorted(x, stops, "right")) for x in (ends_a, ends_b, ends))
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts_a + cuts_b, pa.int32()), names), "").to_pylist()
+        pairs, cut = (b[last_b] << A_BITS | a[last_a]).tobytes(), (8 * cuts).tolist()
+        self.known.update(zip(words, zip(np.diff(cuts_a).tolist(), np.diff(cuts_b).tolist(), groups,
+                                         (pairs[x:y] for x, y in zip(cut, cut[1:])))))
+
+
+def _run(links: list[np.ndarray]) -> tuple[pa.Array, pa.Array, pa.Array, pa.Array]:
     """Per document its distinct pairs, as places in the run's list, and their links; that list and its counts."""
     sizes = np.fromiter(map(len, links), np.int64, len(links))
-    flat = np.fromiter(chain.from_iterable(links), np.int64, sizes.sum())
+    flat = np.concatenate(links)
     keys, place, total = np.unique(flat, return_inverse=True, return_counts=True)
     own, times = np.unique(np.repeat(np.arange(len(links)), sizes) * max(len(keys), 1) + place, return_counts=True)
     document, place = np.divmod(own, max(len(keys), 1))
@@ -131,7 +154,7 @@ def aligned(docs: DataFrame, vocabulary: str, piece_model: str) -> DataFrame:
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(definition, model)
         for number, batch in enumerate(b for b in batches if b.num_rows):
-            found = [aligner.align(text.as_py() or "") or (0, 0, None, []) for text in batch.column(1)]
+            found = chain.from_iterable(map(aligner.align, portions(batch.column(1))))
             n_a, n_b, groups, pairs = zip(*found)
             run = TaskContext.get().partitionId() << 32 | number
             yield pa.RecordBatch.from_arrays(
