@@ -5,10 +5,10 @@ tokens of both end cut it into groups; the two tokens that end a group are linke
 over the whole corpus: it depends on how often its two ids are linked, and whether B's id is linked to any other
 id more often.
 
-These counts never gather one pair's documents anywhere. The documents of an Arrow batch form a run, in which
-links are counted beforehand. Runs are stored, compressed, and their counts are dealt to tasks by B's id and
-sorted by pair. There each pair's total and each B id's highest total come out in one sweep, and both go back to the runs that hold
-the pair. So a pair that stands in every document is one row per run.
+These counts never gather one pair's documents anywhere. A few thousand documents form a run, in which links
+are counted beforehand. Runs are stored, compressed, and their counts are dealt to tasks by B's id and sorted by
+pair. There each pair's total and each B id's highest total come out in one sweep, and both go back to the runs
+that hold the pair. So a pair that stands in every document is one row per run.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 A_BITS = 24
 #: Distinct words whose alignment is kept between texts of one task, and words that are encoded in one text.
 MEMORY_WORDS, WORDS_AT_ONCE = 1 << 17, 1000
+#: Documents of a run at most.
+RUN_ROWS = 2000
 _MARK = "▁"
 #: A space between anything but white space and more text: both vocabularies start a token there.
 _WORD_START = re.compile(r"(?<=\S) (?!\Z)")
@@ -153,7 +155,8 @@ def aligned(docs: DataFrame, vocabulary: str, piece_model: str) -> DataFrame:
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(definition, model)
-        for number, batch in enumerate(b for b in batches if b.num_rows):
+        parts = (b.slice(k, RUN_ROWS) for b in batches for k in range(0, b.num_rows, RUN_ROWS))
+        for number, batch in enumerate(parts):
             found = chain.from_iterable(map(aligner.align, portions(batch.column(1))))
             n_a, n_b, groups, pairs = zip(*found)
             run = TaskContext.get().partitionId() << 32 | number
