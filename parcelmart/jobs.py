@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.contracts import key_violations, length_report, null_counts
-from .plans import analysis, approx, checks, delivery, profiling, sites
+from .plans import analysis, approx, checks, delays, delivery, history, profiling, quarantine, sites
 from .plans.staging import CONTRACTS
 from .plans.warehouse import MART_MODELS, MaterializedWarehouse, PublishedWarehouse, Warehouse
 from .session import prepare
@@ -176,6 +176,15 @@ def fact_order_items(spark, data_dir):
                     "dim_product", "fact_orders", "fact_order_items")
 
 
+def dim_customer_history(spark, data_dir):
+    """Build and write each person's address history as validity intervals, one version per stretch of orders."""
+    spark = prepare(spark)
+    store = WarehouseStore(spark, default_root(spark))
+    wh = PublishedWarehouse(RawTables.from_parquet(spark, data_dir), store)
+    wh.publish_all(("stg_customers", "stg_orders"))
+    return store.write(history.dim_customer_history(wh.stg_customers, wh.stg_orders), "marts", "dim_customer_history")
+
+
 # Checks -----------------------------------------------------------------------------------
 
 def check_dim_customer(spark, data_dir):
@@ -228,7 +237,8 @@ def check_item_measures(spark, data_dir):
 def validate_checks(wh: Warehouse) -> DataFrame:
     """Every post-build check of ``wh`` as (model, check, observed, expected, passed)."""
     reports = [
-        checks.check_report("dim_customer", checks.check_dim_customer(wh.dim_customer, wh.stg_customers)),
+        checks.check_report("dim_customer", checks.check_dim_customer(wh.dim_customer, wh.stg_customers), {
+            "dropped_customers": checks.people_without_orders(wh.stg_customers, wh.stg_orders).scalar()}),
         checks.check_report("dim_date", checks.check_dim_date(wh.dim_date)),
         checks.check_report("dim_product", checks.check_dim_product(
             wh.dim_product, wh.stg_products, wh.stg_product_category_translation)),
@@ -251,6 +261,13 @@ def validate_warehouse(spark, data_dir):
     return store.write(validate_checks(wh), "marts", "validation_report")
 
 
+def quarantine_dropped_rows(spark, data_dir):
+    """Write every order and line that the facts drop to marts.quarantined_rows, naming each missing parent."""
+    wh = marts(spark, data_dir)
+    rows = quarantine.quarantine_dropped_rows(wh.stg_orders, wh.stg_order_items, wh.fact_orders, wh.dim_seller, wh.dim_product)
+    return WarehouseStore(wh.spark, default_root(wh.spark)).write(rows, "marts", "quarantined_rows")
+
+
 # Analyses ---------------------------------------------------------------------------------
 
 def _lead_times(wh: Warehouse) -> DataFrame:
@@ -391,6 +408,23 @@ def busiest_purchase_days(spark, data_dir, n: int = delivery.BUSIEST_DAYS):
     return delivery.busiest_purchase_days(marts(spark, data_dir, ORDER_MARTS).fact_orders, n)
 
 
+def delivery_completion_curve(spark, data_dir):
+    """Share of each purchase month's orders delivered within so many days, orders under way included."""
+    return delays.delivery_completion_curve(marts(spark, data_dir, ORDER_MARTS).fact_orders)
+
+
+def delay_sources(spark, data_dir):
+    """How much of each stage's variation sellers, categories, routes and months explain."""
+    wh = marts(spark, data_dir)
+    return delays.delay_sources(wh.fact_order_items, wh.fact_orders, wh.dim_seller, wh.dim_product, wh.stg_customers)
+
+
+def seller_handoff_compliance(spark, data_dir):
+    """Hand-offs after the shipping limit per seller, and the late deliveries that followed."""
+    wh = marts(spark, data_dir)
+    return delays.seller_handoff_compliance(wh.fact_order_items, wh.fact_orders, wh.dim_seller)
+
+
 # Profiles --------------------------------------------------------------------------------------
 
 def _raw(spark, data_dir) -> dict:

@@ -218,21 +218,35 @@ def check_item_measures(fact_items: DataFrame) -> DataFrame:
 # Report -------------------------------------------------------------------------
 
 _COUNT_CHECKS_EXACT = ("composite_count", "diff", "dropped_customers", "unexplained_unclassified")
+#: A stage's date key is NULL exactly where its timestamp is, as orders that haven't got there have neither.
+_PAIRED_NULLS = {"null_approved_sk": "null_approved_ts", "null_carrier_sk": "null_carrier_ts",
+                 "null_customer_sk_date": "null_customer_ts"}
 
 
-def check_report(model: str, result: DataFrame) -> DataFrame:
+def people_without_orders(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """One row: the number of people none of whose customer instances has an order."""
+    ordered = stg_orders.select(F.col("customer_id").alias("_ordered")).distinct()
+    people = (stg_customers.where(F.col("customer_unique_id").isNotNull())
+              .join(ordered, F.col("customer_id") == F.col("_ordered"), "left")
+              .groupBy("customer_unique_id").agg(F.count("_ordered").alias("orders")))
+    return people.agg(F.count_if(F.col("orders") == 0).alias("people"))
+
+
+def check_report(model: str, result: DataFrame, expected: dict[str, Column] | None = None) -> DataFrame:
     """(model, check, observed, expected, passed) for the count-based columns of a one-row check.
 
-    distinct_* and composite_count are expected to equal row_count; null_*,
-    orphan_*, diff, dropped_customers and unexplained_unclassified to be 0.
+    distinct_* and composite_count are expected to equal row_count, the NULLs of a stage's date key those of its
+    timestamp and the other way round, and all others to be 0, unless ``expected`` says otherwise.
     """
     cols = [c for c in result.columns
             if c.startswith(("distinct_", "null_", "orphan_")) or c in _COUNT_CHECKS_EXACT]
+    pairs = _PAIRED_NULLS | {b: a for a, b in _PAIRED_NULLS.items()}
     entries = []
     for c in cols:
-        expected = F.col("row_count") if (c.startswith("distinct_") or c == "composite_count") else F.lit(0)
+        default = (F.col("row_count") if c.startswith("distinct_") or c == "composite_count"
+                   else F.col(pairs[c]) if pairs.get(c) in cols else F.lit(0))
         entries.append(F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("observed"),
-                                expected.cast("long").alias("expected")))
+                                (expected or {}).get(c, default).cast("long").alias("expected")))
     rows = result.select(F.explode(F.array(*entries)).alias("r"))
     return rows.select(F.lit(model).alias("model"), "r.check", "r.observed", "r.expected",
                        (F.col("r.observed") == F.col("r.expected")).alias("passed"))

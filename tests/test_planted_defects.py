@@ -99,14 +99,16 @@ def test_negative_price_shows_in_measures(wh):
 
 
 def test_validation_report_passes_on_healthy_build(wh):
-    report = jobs.validate_checks(wh)
-    failing = {(r.model, r.check): (r.observed, r.expected) for r in report.where(~F.col("passed")).collect()}
-    # People who never ordered, and lifecycle stages not reached yet, are the
-    # only shortfalls the report flags on healthy data.
-    optional = {("fact_orders", f"null_{c}") for c in (
-        "approved_sk", "approved_ts", "carrier_sk", "carrier_ts", "customer_sk_date", "customer_ts")}
-    assert set(failing) <= {("dim_customer", "dropped_customers")} | optional
-    for pair in (("null_approved_sk", "null_approved_ts"), ("null_carrier_sk", "null_carrier_ts"),
-                 ("null_customer_sk_date", "null_customer_ts")):
-        assert failing.get(("fact_orders", pair[0])) == failing.get(("fact_orders", pair[1]))
-    assert report.count() > 50
+    report = jobs.validate_checks(wh).collect()
+    assert len(report) > 50 and [r for r in report if not r.passed] == []
+    assert {r.check: r.observed for r in report}["dropped_customers"] > 0  # people who never ordered are no fault
+
+
+def test_validation_report_fails_on_planted_faults(wh):
+    lost_key = wh.fact_orders.withColumn("approved_date_sk", F.when(F.col("order_sk") > 1, F.col("approved_date_sk")))
+    report = checks.check_report("fact_orders", checks.check_fact_orders(lost_key, wh.stg_orders, wh.dim_customer, wh.dim_date))
+    assert {r.check for r in report.where("not passed").collect()} == {"null_approved_sk", "null_approved_ts"}
+    fewer = wh.dim_customer.where("customer_sk > 1")
+    expected = {"dropped_customers": checks.people_without_orders(wh.stg_customers, wh.stg_orders).scalar()}
+    report = checks.check_report("dim_customer", checks.check_dim_customer(fewer, wh.stg_customers), expected)
+    assert [r.check for r in report.where("not passed").collect()] == ["dropped_customers"]
