@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.contracts import key_violations, length_report, null_counts
-from .plans import analysis, approx, checks, delays, delivery, history, profiling, quarantine, sites
+from .plans import analysis, approx, checks, delays, delivery, history, predictions, profiling, quarantine, sites
 from .plans.staging import CONTRACTS
 from .plans.warehouse import MART_MODELS, MaterializedWarehouse, PublishedWarehouse, Warehouse
 from .session import prepare
@@ -425,6 +425,23 @@ def seller_handoff_compliance(spark, data_dir):
     return delays.seller_handoff_compliance(wh.fact_order_items, wh.fact_orders, wh.dim_seller)
 
 
+def delivery_days_model(spark, data_dir, held_months: int = predictions.HELD_MONTHS):
+    """Delivery days predicted at purchase for the orders of the last months, beside the promised and the actual days."""
+    wh = marts(spark, data_dir)
+    cutoff = predictions.cutoff_month(wh.fact_orders, held_months)
+    features = predictions.order_features(wh.fact_order_items, wh.fact_orders, wh.dim_seller, wh.dim_product, wh.stg_customers,
+                                          delivery.zip_centroids(wh.raw["geolocation"]), cutoff)
+    path = f"{model_scratch(wh.spark)}/{uuid.uuid4().hex}"  # training reads them many times
+    features.write.parquet(path)
+    features = wh.spark.read.parquet(path)
+    return predictions.predicted_delivery_days(features, predictions.fit_delivery_days(features, cutoff))
+
+
+def delivery_days_error(spark, data_dir, held_months: int = predictions.HELD_MONTHS):
+    """How many days the predicted and the promised delivery times are off, per month that the model hasn't seen."""
+    return predictions.delivery_days_error(delivery_days_model(spark, data_dir, held_months))
+
+
 # Profiles --------------------------------------------------------------------------------------
 
 def _raw(spark, data_dir) -> dict:
