@@ -14,7 +14,8 @@ replayed after a restart leaves the same rows:
 * alerts are written to one folder per batch id, replaced on replay;
 * the order upsert merges by ``order_id`` into a month-partitioned table,
   rewriting only the months a batch touches; identical rows keep their
-  build time.
+  build time;
+* purchase sessions are merged in per-person state, and a batch writes only the sessions it changed.
 
 Source progress and state live in ``checkpoint``, a folder in shared storage.
 """
@@ -22,10 +23,13 @@ Source progress and state live in ``checkpoint``, a folder in shared storage.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.numeric import ratio_half_away
 from ..functions.time import whole_days, whole_hours
@@ -36,7 +40,9 @@ from ..plans.warehouse import build_stamp
 from ..sources.raw import raw_schema
 from ..sources.versions import VersionedTable
 
-SESSION_GAP = "86400000001 microseconds"  # a gap of exactly 24 hours still continues a session
+#: Microseconds between two purchases of one session at most.
+SESSION_GAP = 24 * 3600 * 10 ** 6
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -172,27 +178,55 @@ def orders_upsert_stream(spark: SparkSession, source_dir: str, target: Partition
 
 # Purchase sessions -------------------------------------------------------------------------------
 
+def _updated_sessions(person: tuple, purchases: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fit new purchase times into one person's sessions; yields those that changed, with no orders if merged away.
+
+    Sessions are kept in state as (start, end, orders), in microseconds.
+    """
+    before = list(zip(*state.get)) if state.exists else []
+    points = [(at, at, 1) for part in purchases for at in part["at"].tolist()]
+    merged: list[tuple[int, int, int]] = []
+    for start, end, orders in sorted(before + points):
+        if merged and start - merged[-1][1] <= SESSION_GAP:
+            first, last, n = merged.pop()
+            start, end, orders = first, max(last, end), n + orders
+        merged.append((start, end, orders))
+    state.update(tuple(map(list, zip(*merged))))
+    gone = {s for s, _, _ in before} - {s for s, _, _ in merged}
+    changed = sorted(set(merged) - set(before)) + [(s, s, 0) for s in sorted(gone)]
+    yield pd.DataFrame([(person[0], *c) for c in changed], columns=["customer_unique_id", "start", "end", "orders"])
+
+
+def purchase_sessions_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Sessions partitioned by the month they start in; read them with :func:`purchase_sessions_result`."""
+    return PartitionedTable(spark, path, "start_month", lambda df: F.date_format(df["session_start"], "yyyy-MM"))
+
+
 def purchase_sessions_stream(spark: SparkSession, source_dir: str, stg_customers: DataFrame,
-                             sink: VersionedTable, checkpoint: str, files_per_batch: int = 1,
+                             sink: PartitionedTable, checkpoint: str, files_per_batch: int = 1,
                              available_now: bool = True) -> StreamingQuery:
     """Sessions of each person's purchases separated by more than 24 hours.
 
-    Session windows merge late rows into the sessions they bridge.  Spark
-    emits session aggregates only in complete mode when no watermark may drop
-    late rows, so each batch replaces the sink with the full session table;
-    a replayed batch writes the same table again.
+    Each person's sessions are Spark's state. A batch visits only the people who bought in it, and its changed
+    sessions replace those in the sink, where only the months that they start in are written anew. A late
+    purchase may join two sessions; the one that ends this way stays in the sink without orders. A batch
+    replayed after a restart starts from the same state and writes the same sessions.
     """
     orders = _staged(spark, source_dir, files_per_batch).select("customer_id", "order_purchase_timestamp")
     people = stg_customers.select("customer_id", "customer_unique_id")
-    purchases = orders.join(people, "customer_id")
-    sessions = purchases.groupBy("customer_unique_id",
-                                 F.session_window("order_purchase_timestamp", SESSION_GAP).alias("w")).agg(
-        F.min("order_purchase_timestamp").alias("session_start"),
-        F.max("order_purchase_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("orders"))
-    rows = sessions.select("customer_unique_id", "session_start", "session_end", "orders")
+    at = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, order_purchase_timestamp)").alias("at")
+    purchases = orders.join(people, "customer_id").select("customer_unique_id", at)
+    sessions = purchases.groupBy("customer_unique_id").applyInPandasWithState(
+        _updated_sessions, "customer_unique_id string, start long, end long, orders long",
+        "starts array<long>, ends array<long>, orders array<long>", "update", GroupStateTimeout.NoTimeout)
+    time = lambda c: F.expr(f"timestampadd(MICROSECOND, {c}, {_EPOCH})").alias(f"session_{c}")
+    rows = sessions.select("customer_unique_id", time("start"), time("end"), "orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sink.commit(batch)
+        sink.merge(batch, ["customer_unique_id", "session_start"])
+
+    return _start(rows, checkpoint, write, "update", available_now)
+
 
-    return _start(rows, checkpoint, write, "complete", available_now)
+def purchase_sessions_result(sink: PartitionedTable) -> DataFrame:
+    return sink.read().where("orders > 0")

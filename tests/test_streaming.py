@@ -29,16 +29,16 @@ def test_late_purchase_merges_two_sessions_after_restart(spark):
     late = [_order(3, "c3", "2018-01-02 10:00:00")]
     customers = make_raw(spark, customers=[(f"c{i}", "person-a", "01000", "x", "SP") for i in (1, 2, 3)])
     stg_customers = Warehouse(customers).stg_customers
-    sink = VersionedTable(spark, f"{root}/sessions")
+    sink = streams.purchase_sessions_table(spark, f"{root}/sessions")
     source, checkpoint = f"{root}/source", f"{root}/checkpoint"
 
     _land(spark, first, source)
     streams.purchase_sessions_stream(spark, source, stg_customers, sink, checkpoint).awaitTermination()
-    assert sink.read().count() == 2
+    assert streams.purchase_sessions_result(sink).count() == 2
 
     _land(spark, late, source)
     streams.purchase_sessions_stream(spark, source, stg_customers, sink, checkpoint).awaitTermination()
-    rows = [tuple(r) for r in sink.read().collect()]
+    rows = [tuple(r) for r in streams.purchase_sessions_result(sink).collect()]
     assert rows == [("person-a", dt.datetime(2018, 1, 1, 10), dt.datetime(2018, 1, 3, 10), 3)]
 
 
@@ -72,10 +72,28 @@ def test_a_gap_of_exactly_a_day_continues_a_session(spark):
     rows = [_order(1, "c1", "2018-03-01 10:00:00"), _order(2, "c2", "2018-03-02 10:00:00"),
             _order(3, "c3", "2018-03-03 10:00:01")]
     customers = make_raw(spark, customers=[(f"c{i}", "person-b", "01000", "x", "SP") for i in (1, 2, 3)])
-    sink = VersionedTable(spark, f"{root}/sessions")
+    sink = streams.purchase_sessions_table(spark, f"{root}/sessions")
     _land(spark, rows, f"{root}/source")
     streams.purchase_sessions_stream(spark, f"{root}/source", Warehouse(customers).stg_customers, sink,
                                      f"{root}/checkpoint").awaitTermination()
-    got = sorted((r.session_start, r.session_end, r.orders) for r in sink.read().collect())
+    got = sorted((r.session_start, r.session_end, r.orders) for r in streams.purchase_sessions_result(sink).collect())
     assert got == [(dt.datetime(2018, 3, 1, 10), dt.datetime(2018, 3, 2, 10), 2),
                    (dt.datetime(2018, 3, 3, 10, 0, 1), dt.datetime(2018, 3, 3, 10, 0, 1), 1)]
+
+
+def test_a_batch_rewrites_only_the_months_of_its_people(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up purchases: two people in January, then one of them again in March and late in January.
+    waves = [[_order(1, "c1", "2018-01-01 10:00:00"), _order(2, "c2", "2018-01-20 10:00:00"), _order(3, "c2", "2018-02-20 10:00:00")],
+             [_order(4, "c1", "2018-03-05 10:00:00")], [_order(5, "c1", "2018-01-02 09:00:00"), _order(6, "c9", "2018-02-02 09:00:00")]]
+    customers = Warehouse(make_raw(spark, customers=[(f"c{i}", f"person-{i}", "01000", "x", "SP") for i in (1, 2)])).stg_customers
+    sink = streams.purchase_sessions_table(spark, f"{root}/sessions")
+    folders = []
+    for wave in waves:
+        _land(spark, wave, f"{root}/source")
+        streams.purchase_sessions_stream(spark, f"{root}/source", customers, sink, f"{root}/checkpoint").awaitTermination()
+        folders.append(sink.folders())
+    changed = [{m for m in after if before.get(m) != after[m]} for before, after in zip([{}, *folders], folders)]
+    assert changed == [{"2018-01", "2018-02"}, {"2018-03"}, {"2018-01"}]
+    assert sorted((r.customer_unique_id, r.session_start.month, r.orders) for r in streams.purchase_sessions_result(sink).collect()) == [
+        ("person-1", 1, 2), ("person-1", 3, 1), ("person-2", 1, 1), ("person-2", 2, 1)]
