@@ -8,8 +8,9 @@ Candidates come from a covering code. Two fingerprints within ``max_bits`` bits
 as many bits in one of their 32-bit halves. On each half the anchors are the perfect 23-bit Golay code
 (every point lies within 3 bits of exactly one code word) beside the 9 remaining bits. A fingerprint
 lives at its nearest anchor and is copied to every anchor that a point within half the threshold could
-live at. Linked fingerprints therefore meet at an anchor for certain, and there are two million anchors
-a half, so few unlinked ones do.
+live at. Linked fingerprints therefore meet at an anchor for certain. The other half is cut into one block
+more than bits may differ, so one block is equal too, and fingerprints are compared only where an anchor and
+such a block agree. For 3 bits that makes 40 bits in common, so few unlinked ones meet, also in very large tables.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ HASH_SEED = 42
 #: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, which generates the 23-bit Golay code.
 GOLAY_POLYNOMIAL = 0b110001110101
 GOLAY_BITS, GOLAY_RADIUS, HALF_BITS = 23, 3, 32
+#: An odd number that spreads blocks over the 64 bits of a place.
+PLACE_FACTOR = 0x9E3779B97F4A7C1
 #: Shingles hashed and counted at once, which bounds memory for very long texts.
 SHINGLE_BLOCK = 1 << 16
 
@@ -78,8 +81,14 @@ def nearest_anchor(half: np.ndarray, tables: tuple[np.ndarray, np.ndarray, np.nd
     return half ^ errors[low[half & 0xFFF] ^ high[(half >> 12) & 0x7FF]]
 
 
+def _blocks(half: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` blocks of each 32-bit value, each with its number above it."""
+    edges = [HALF_BITS * k // n for k in range(n + 1)]
+    return np.stack([k << HALF_BITS | (half >> a) & ((1 << b - a) - 1) for k, (a, b) in enumerate(zip(edges, edges[1:]))], axis=-1)
+
+
 def _anchor_rows(max_bits: int):
-    """Function for mapInArrow: fingerprints to (anchor, home, fingerprint) rows."""
+    """Function for mapInArrow: fingerprints to (place, home, fingerprint) rows, a place being anchor and block."""
     flips = np.array([sum(1 << b for b in bits) for n in range(max_bits // 2 + 1)
                       for bits in combinations(range(HALF_BITS), n)], np.int64)
 
@@ -97,9 +106,12 @@ def _anchor_rows(max_bits: int):
                     first[:, 1:] = near[:, 1:] != near[:, :-1]
                     row, _ = np.nonzero(first)
                     anchor = near[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor | side << HALF_BITS), pa.array(anchor == home[row]), pa.array(part[row])],
-                        ["anchor", "home", "fingerprint"])
+                    blocks = _blocks((part >> (HALF_BITS * (1 - side))) & 0xFFFFFFFF, max_bits + 1)[row]
+                    # Different places may get one number; that adds candidates, but no links.
+                    place = (anchor | side << HALF_BITS)[:, None] ^ blocks * PLACE_FACTOR
+                    repeated = lambda values: pa.array(np.repeat(values, max_bits + 1))
+                    yield pa.RecordBatch.from_arrays([pa.array(place.ravel()), repeated(anchor == home[row]), repeated(part[row])],
+                                                     ["place", "home", "fingerprint"])
 
     return expand
 
@@ -107,11 +119,11 @@ def _anchor_rows(max_bits: int):
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b) for every two different fingerprints that differ in at most ``max_bits`` bits."""
     placed = (prints.select("fingerprint").where("fingerprint is not null").distinct()
-              .mapInArrow(_anchor_rows(max_bits), "anchor long, home boolean, fingerprint long"))
-    homes = placed.where("home").select("anchor", F.col("fingerprint").alias("a"))
-    copies = placed.select("anchor", F.col("fingerprint").alias("b"))
+              .mapInArrow(_anchor_rows(max_bits), "place long, home boolean, fingerprint long"))
+    homes = placed.where("home").select("place", F.col("fingerprint").alias("a"))
+    copies = placed.select("place", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return homes.join(copies, "anchor").where((F.col("a") < F.col("b")) & near).select("a", "b")
+    return homes.join(copies, "place").where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def _fingerprints(shingle_words: int):
