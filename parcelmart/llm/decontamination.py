@@ -101,13 +101,16 @@ class LengthClass:
 
 
 class BenchmarkIndex:
-    def __init__(self, texts: list[str]) -> None:
+    """An index of ``texts``, some or all of the ``items`` items of a benchmark that have ``mean`` words each on average.
+
+    ``seen`` tells for each word of the texts how many of all items have it.
+    """
+
+    def __init__(self, texts: list[str], seen: dict[bytes, int], items: int, mean: float) -> None:
         counts = [Counter(passage_words(t)) for t in texts]
-        seen = Counter(w for c in counts for w in c)
-        idf = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in seen.items()}
+        idf = {w: math.log(1 + (items - n + 0.5) / (n + 0.5)) for w, n in seen.items()}
         self.ids = {w: k for k, w in enumerate(seen, 1)}  # 0: a word of no item
         self.parts = [tuple(map(shingles, question_and_answer(t))) for t in texts]
-        mean = sum(c.total() for c in counts) / max(1, len(texts))
         weights = []
         for count in counts:
             scale = K1 * (1 - B + B * count.total() / mean) if count else K1
@@ -140,6 +143,19 @@ def shingle_sets(words: list[bytes]) -> dict[int, set[tuple[bytes, ...]]]:
     return {n: set(zip(*(words[k:] for k in range(n)))) for n in range(1, SHINGLE_WORDS + 1)}
 
 
+def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Function for mapInArrow: (part, text) to one row per item and word of it: part, word, and the item's length on one row."""
+    for batch in batches:
+        parts, words, lengths = [], [], []
+        for part, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            found = Counter(passage_words(text))
+            parts += [part] * len(found)
+            words += found
+            lengths += [found.total(), *[None] * (len(found) - 1)][:len(found)]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(words, pa.binary()), pa.array(lengths, pa.int64())],
+                                         ["part", "word", "length"])
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """One row per document and benchmark item in it: doc_id, content, item_id, score, overlaps, first_word.
 
@@ -150,15 +166,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, index_bytes: int = IND
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(1.5 * size / index_bytes))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    # BM25's statistics are those of the whole benchmark, so an item scores alike in any part.
+    words = stored(items.select("part", "text").mapInArrow(_distinct_words, "part long, word binary, length long"))
+    seen = stored(words.groupBy("word").agg(F.count("*").alias("seen"), F.collect_set("part").alias("parts")))
+    n_items, mean = items.count(), words.agg(F.sum("length")).first()[0] or 0
+    mean /= max(n_items, 1)
     schema = ("doc_id long, content long, item_id long, score double, question_overlap double, "
               "answer_overlap double, first_word long")
 
     def search(part: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).orderBy("item_id", "text").collect()
+        chosen = items.where(F.col("part") == part).orderBy("item_id", "text").collect()
         ids, texts = [r.item_id for r in chosen], [r.text for r in chosen]
+        own_words = {bytes(r.word): r.seen for r in seen.where(F.array_contains("parts", part)).orderBy("word").collect()}
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(texts)
+            index = BenchmarkIndex(texts, own_words, n_items, mean)
             for batch in batches:
                 rows = [(batch.column(0)[k].as_py(), batch.column(1)[k].as_py(), ids[item], *hit)
                         for k, text in enumerate(batch.column(2)) for item, hit in index.find(text.as_py()).items()]

@@ -18,6 +18,8 @@ SHARD_BYTES = 64 << 20
 #: Bits by which one pass over the sizes can split a bucket further.
 BITS_A_PASS = 6
 HASH_BITS = 60
+#: Equal rows that are numbered together fill about this many shards.
+SHARDS_A_GROUP = 8
 
 
 def _bits(key: Column, n: int) -> Column:
@@ -46,13 +48,27 @@ def split_buckets(sizes: DataFrame, start: int, max_bytes: int) -> DataFrame:
     return entries.select("prefix", choice.alias("place")).select("prefix", "place.shard", "place.shard_bytes")
 
 
+def _numbered_copies(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Equal rows with a ``sum`` of bytes too large for a shard: as many to each as fit.
+
+    They are dealt at random to groups of a few shards first, so no task has to number them all.
+    """
+    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col("sum") / (SHARDS_A_GROUP * max_bytes)))
+    numbered = rows.withColumn("group", group).withColumn(
+        "number", F.row_number().over(Window.partitionBy("key", "group").orderBy("bytes")) - 1)
+    shard = F.concat_ws("-", _name(F.col("key"), F.lit(64)), "group", F.floor(F.col("number") / F.floor(max_bytes / F.col("bytes"))))
+    named = numbered.withColumn("shard", shard)
+    held = F.sum("bytes").over(Window.partitionBy("key", "shard"))
+    return named.withColumn("place", F.struct("shard", held.alias("shard_bytes"))).select("row", "key", "bytes", "place")
+
+
 def with_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` beside a struct ``place`` of bytes, shard and shard_bytes.
 
     No shard holds more than ``max_bytes`` bytes of UTF-8 text, except that a longer document gets a shard
     of its own. NULL and empty texts have no bytes. Equal rows share all their hash bits; where they exceed
-    a shard together, their copies are dealt over four times the shards that they need. An empty table
-    gives an empty result.
+    a shard together, they are numbered and fill one shard after another. ``shard_bytes`` is what the shard
+    holds. An empty table gives an empty result.
     """
     key = F.xxhash64("doc_id", row_key())
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -74,12 +90,9 @@ def with_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         sizes = stored(sizes.join(broadcast_if_small(oversized), _bits(F.col("key"), end) == F.col("prefix"), "left_semi"))
         if end >= HASH_BITS:  # only equal rows are left together
             copies = broadcast_if_small(stored(sizes.groupBy(F.col("key").alias("prefix")).agg(F.sum("bytes").alias("sum"))))
-            parts = F.ceil(4 * F.col("sum") / max_bytes)
-            part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts)
-            dealt = F.struct(F.concat(_name(F.col("key"), F.lit(64)), F.lit("-"), part.cast("string")).alias("shard"),
-                             F.floor(F.col("sum") / parts).alias("shard_bytes"))
-            found = (found.join(copies, F.col("key") == F.col("prefix"), "left")
-                     .withColumn("place", F.coalesce("place", F.when(F.col("sum").isNotNull(), dealt))))
+            found = found.join(copies, F.col("key") == F.col("prefix"), "left").drop("prefix")
+            dealt = _numbered_copies(found.where("sum is not null"), max_bytes)
+            found = found.where("sum is null").drop("sum").unionByName(dealt)
             break
         start = end
     alone = F.struct(F.concat(_name(F.col("key"), F.lit(64)), F.lit("-"), F.monotonically_increasing_id().cast("string"))

@@ -114,8 +114,20 @@ def test_shards_fit_and_only_full_buckets_split(spark):
         sizes[r.shard] += r.bytes
     alone = [r.shard for r in found if r.bytes > 4000]
     assert len(set(alone)) == len(alone) and all(n <= 4000 for shard, n in sizes.items() if shard not in alone)
+    assert all(r.shard_bytes == sizes[r.shard] for r in found)
+    # No shard's name starts another's, and whatever was split had to be: its parent exceeds the limit.
     names = sorted(s for s in sizes if "-" not in s)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
+    in_parts = sum(n for s, n in sizes.items() if s not in alone)
+    first = max(0, int(np.log2(in_parts / 4000)) - 1)
+    assert first < max(map(len, names))
+    for name in names:
+        if len(name) > first:
+            assert sum(n for s, n in sizes.items() if s not in alone and s.startswith(name[:-1])) > 4000
+    # 200 equal rows fill their shards as far as they go, but for the last of each group.
+    size = len(prose(11, 40))
+    copies = Counter(r.shard for r in found if r.text == prose(11, 40))
+    assert max(copies.values()) == 4000 // size and len(copies) <= 1.3 * 200 / (4000 // size) + 1
 
 
 def test_mix_reaches_targets_and_reruns_agree(spark):
@@ -184,12 +196,44 @@ def test_benchmark_items_are_found_and_clean_documents_are_not(spark):
     # Half an item, its question without the answer, is no leak.
     rows.append((200, prose(13, 30) + " " + items[30][1].split(".")[0], "a"))
     docs = documents(spark, rows)
+    found = []
     for size in (decontamination.INDEX_BYTES, 2000):  # one pass over the documents, and several
         hits = decontamination.benchmark_hits(docs, benchmark, size).collect()
         assert {(r.doc_id, r.item_id) for r in hits} == {(i, k) for i, (k, _) in leaks.items()}
+        found.append({(r.doc_id, r.item_id): (round(r.score, 4), r.first_word) for r in hits})
+    assert found[0] == found[1]
     assert decontamination.without_benchmark(docs, benchmark).count() == len(rows) - len(leaks)
 
 
+def test_skipping_passages_loses_no_hit():
+    """Against scoring every passage and item; texts share words in all degrees, so many scores lie near the threshold."""
+    pick = random.Random(21)
+    words = [prose(k, 1) + str(k) for k in range(300)]
+    items = [" ".join(pick.choices(words, k=pick.randint(3, 40))) for _ in range(600)]
+    counts = [Counter(decontamination.passage_words(t)) for t in items]
+    seen, mean = Counter(w for c in counts for w in c), sum(c.total() for c in counts) / len(items)
+    index = decontamination.BenchmarkIndex(items, seen, len(items), mean)
+
+    def weights(count):
+        scale = decontamination.K1 * (1 - decontamination.B + decontamination.B * count.total() / mean)
+        own = {w: np.log(1 + (len(items) - seen[w] + 0.5) / (seen[w] + 0.5)) * n / (n + scale) for w, n in count.items()}
+        return {w: x / sum(own.values()) for w, x in own.items()}
+
+    share = list(map(weights, counts))
+    for _ in range(5):
+        text = [w for k in pick.sample(range(600), 4) for w in items[k].split() + pick.choices(words, k=9) if pick.random() < 0.85]
+        numbers = np.array([index.ids.get(w.encode(), 0) for w in text])
+        for group in index.classes:
+            found = {(start, item): score for start, item, score in group.search(numbers)}
+            members = [k for k, c in enumerate(counts) if group.length // 2 < c.total() <= group.length]
+            for start in range(0, max(len(text) - group.length, 1), group.length):
+                passage = {w.encode() for w in text[start:start + 2 * group.length]}
+                for item in members:
+                    score = sum(x for w, x in share[item].items() if w in passage)
+                    if abs(score - decontamination.THRESHOLD) > 1e-3:
+                        assert ((start, item) in found) == (score > decontamination.THRESHOLD)
+
+
 def test_similar_lines_keep_their_first_occurrence(spark):
     line, long = prose(14, 12), prose(15, 150)
     rows = [(1, f"{line}\nshort\n{long}", "a"), (2, f"short\n{line.upper()}!\n{prose(16, 9)}", "a"), (3, None, "a"), (4, "", "a"),
