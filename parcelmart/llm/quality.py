@@ -2,12 +2,13 @@
 
 The trees are trained on labelled documents, of which at most ``SAMPLE_ROWS`` are used: a document is
 wanted if it is of good quality and not toxic. Toxic wording enters as one statistic, the share of words
-whose opening bytes are far more frequent in toxic documents of the sample. The score can only fall as
+whose opening characters are far more frequent in toxic documents of the sample. The score can only fall as
 symbols, repeated lines, repeated phrases or toxic openings grow.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,8 +26,9 @@ from parcelmart.llm.storage import read_table, row_key
 SAMPLE_ROWS = 20_000
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 SYMBOLS = b"#*$%&|<>"
-#: Bytes of a word's opening that toxic wording is judged by.
-OPENING_BYTES = 6
+#: Characters of a word's opening that toxic wording is judged by, endings left aside. Of 4, 5, 6, 8 and all, 6 told most
+#: held-out documents apart. Scripts without spaces are judged by neighbouring characters.
+OPENING_CHARS, CHARS_TOGETHER = 6, 2
 #: An opening is toxic if it is this many times as frequent in toxic documents, and stands in so many of them.
 TOXIC_RATIO, TOXIC_DOCUMENTS = 8.0, 5
 
@@ -37,11 +39,26 @@ FEATURES = {"log_words": 0, "word_length": 0, "symbol_share": -1, "dup_line_shar
             "distinct_share": 0, "toxic_share": -1, "toxic_words": -1}
 
 _FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 32 for b in range(256)).lower()
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]")
 _CAPITALS, _DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
 
 
 def openings(text: bytes) -> list[bytes]:
-    return [w[:OPENING_BYTES] for w in text.translate(_FOLD).split()]
+    words = text.translate(_FOLD).split()
+    if text.isascii():
+        return [w[:OPENING_CHARS] for w in words]
+    found = []
+    for word in words:
+        if word.isascii():
+            found.append(word[:OPENING_CHARS])
+            continue
+        chars = word.decode("utf-8", "replace").lower()
+        if _UNSPACED.match(chars):
+            found += [chars[k:k + CHARS_TOGETHER].encode() for k in range(max(len(chars) - CHARS_TOGETHER + 1, 1))]
+        else:
+            found.append(chars[:OPENING_CHARS].encode())
+    return found
 
 
 def repeated_words(words: list[bytes]) -> int:

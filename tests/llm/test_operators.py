@@ -352,6 +352,30 @@ def test_quality_verdicts_on_held_out_labels(spark, data_dir):
     assert sum(a == b for a, b in rows) > 0.97 * len(rows)
 
 
+def test_toxic_wording_is_learned_in_any_script(spark):
+    """Documents of random characters made up for the test; those with a certain word in the middle count as toxic."""
+    pick = random.Random(22)
+    alphabets = {"чистотавеснйклм": "грязнуха", "今天气很好我们一起去公园散步吧书山": "坏词", "aeiounrst": "nastyword"}
+    rows, labels = [], []
+    for k in range(600):
+        letters, bad = list(alphabets.items())[k % 3]
+        gap = "" if "今" in letters else " "
+        words = ["".join(pick.choice(letters) for _ in range(pick.randint(3, 7))) for _ in range(80)]
+        toxic = k // 3 % 2
+        if toxic:
+            words[10:10] = words[40:40] = [gap + bad + gap + pick.choice(words)]
+        rows.append((k, " ".join(words), "a"))
+        labels.append((k, 1, toxic))
+    docs, labels = documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    model = quality.fit_quality(docs, labels.where("doc_id < 420"))
+    held = quality.judge(docs, model).join(labels, "doc_id").where("doc_id >= 420").collect()
+    assert all(r.kept == (r.toxic == 0) for r in held)
+    # Both ways of judging agree, on odd rows too.
+    odd = documents(spark, rows + odd_rows())
+    kept = Counter(str(r.doc_id) for r in quality.judge(odd, model).where("kept").collect())
+    assert Counter(str(r.doc_id) for r in quality.keep_good(odd, model).collect()) == kept and 250 < kept.total() < 350
+
+
 def test_quality_statistics(spark):
     model = quality.fit_quality(documents(spark, []), spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     text = "a b c a b c\nline #1\nline #1\n\n\n é|"
