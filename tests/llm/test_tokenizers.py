@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from parcelmart.llm import alignment, bpe
+from parcelmart.llm import alignment, bpe, token_counts
 from tests.llm.test_operators import documents, odd_rows, prose
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -87,3 +87,13 @@ def test_alignment_equals_a_walk_over_the_bytes(spark):
     found = alignment.with_link_counts(alignment.aligned(documents(spark, rows).repartition(5), *files)).collect()
     assert sorted((str(r.doc_id), r.n_a, r.n_b, r.n_links, str(r.groups), r.n_best, r.count_sum) for r in found) == sorted(expected)
     assert alignment.with_link_counts(alignment.aligned(documents(spark, []), *files)).count() == 0
+
+
+def test_counted_documents_equal_the_library(spark):
+    path = os.path.join(FOLDER, token_counts.MODEL_FILE)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    rows = [(k, t, "a") for k, t in enumerate(TEXTS)] + odd_rows()
+    expected = [(str(i), len((t or "").encode()), n := len(model.encode(t or "")), n > 300) for i, t, _ in rows]
+    found = token_counts.with_token_counts(documents(spark, rows), path, 300).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens, r.over_limit) for r in found) == sorted(expected)
+    assert token_counts.with_token_counts(documents(spark, []), path).count() == 0
