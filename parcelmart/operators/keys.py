@@ -3,20 +3,22 @@
 ``row_number() over (order by ...)`` without a partition moves every row to one task. Here the rows are
 range-partitioned and sorted by the ordering key once, and stored with their partition's number and their
 place in it. Counts per partition, read from the stored copy, give each partition its offset. So the input
-is evaluated once, a lost executor can't renumber anything, and there is no limit on partitions.
+is evaluated once, a lost executor can't renumber anything, and there is no limit on partitions. The result
+reads the stored copy and adds the key on the way, so it needn't be stored again.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_folder
 
-_RANGE, _PLACE, _OFFSET = "_key_range", "_key_place", "_key_offset"
+_PLACE = "_key_place"
 #: monotonically_increasing_id has the partition above these bits and the row's place in it below.
 _PLACE_BITS = 33
 
@@ -34,11 +36,10 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str], ranges: int
     path = f"{shared_folder(spark)}/keyed-{uuid.uuid4().hex}"
     (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
      .withColumn(_PLACE, number).write.parquet(path))
-    placed = spark.read.parquet(path).withColumns({
-        _RANGE: F.shiftright(_PLACE, _PLACE_BITS), _PLACE: F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))})
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy(_RANGE).agg(F.count("*").alias("_rows")).select(
-        _RANGE, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias(_OFFSET))
-    # One row per partition, so the broadcast is bounded by the partition count.
-    return (placed.join(F.broadcast(offsets), _RANGE)
-            .select((F.col(_OFFSET) + F.col(_PLACE) + 1).cast("long").alias(key), *df.columns))
+    stored = spark.read.parquet(path)
+    # One number per partition comes to the caller, however many rows there are.
+    sizes = dict(stored.groupBy(F.shiftright(_PLACE, _PLACE_BITS)).count().collect())
+    before = ",".join(map(str, accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)))
+    offsets = F.split(F.lit(before), ",").cast("array<long>")  # folded to a constant when the query is planned
+    number = F.get(offsets, F.shiftright(_PLACE, _PLACE_BITS).cast("int")) + F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)) + 1
+    return stored.select(number.alias(key), *df.columns)

@@ -1,21 +1,15 @@
 """Bounded-memory approximate aggregates.
 
-Percentiles and distinct counts use Spark's mergeable sketches
-(``percentile_approx``, HyperLogLog++ in ``approx_count_distinct``), which
-aggregate partially on the map side, so a shuffle carries sketches rather
-than values.  Heavy hitters use Misra-Gries summaries: each partition keeps
-at most ``k`` counters over its Arrow batches, and the per-partition
-summaries are merged by a plain Spark aggregate.  Every counter
-under-counts its item by at most (rows seen) / (k + 1), so the merged
-estimate is within N / (k + 1) of the true count.
+Percentiles, distinct counts and heavy hitters use Spark's mergeable sketches (``percentile_approx``,
+HyperLogLog++ in ``approx_count_distinct``, frequent items in ``approx_top_k``), which aggregate partially on
+the map side, so a shuffle carries sketches rather than values.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,37 +26,15 @@ def approx_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, per
     return agg.select(*group_cols, "_n", *[F.col("_pct")[i].alias(f"{prefix}{p}") for i, p in enumerate(percents)])
 
 
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        rows = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            for item, n in values.value_counts(dropna=False).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        items = [None if (isinstance(i, float) and math.isnan(i)) else i for i in counters]
-        yield pd.DataFrame({"item": items + [None], "estimate": list(counters.values()) + [rows],
-                            "is_total": [False] * len(counters) + [True]})
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, support: float, slack: float) -> DataFrame:
     """Items holding at least ``support`` of all rows, found in one pass with bounded memory.
 
-    Uses ``k = ceil(2 / slack)`` counters per partition, so estimates are low
-    by at most ``slack / 2`` of the rows.  Every item at or above ``support``
-    is reported; none below ``support - slack`` is; estimates lie within
-    ``slack`` of the true count.  Returns (item, estimate).
+    Every item at or above ``support`` is reported; none below ``support - slack`` is; estimates lie within
+    ``slack`` of the true count. NULL counts as an item. Returns (item, estimate).
     """
-    k = math.ceil(2 / slack)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, k), "item string, estimate long, is_total boolean")
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("estimate").alias("estimate"))
-    rows = merged.where("is_total").agg(F.sum("estimate").alias("_n")).select("_n").scalar()
-    items = merged.where(~F.col("is_total")).select("item", "estimate")
-    threshold = rows * F.lit(support) - rows / F.lit(k + 1)
-    return items.where(F.col("estimate") >= threshold).select("item", "estimate")
+    most = math.ceil(1 / (support - slack))  # no more items than this can be reported
+    # The sketch is off by at most 3.5 / (items it tracks) of the rows; this keeps it to half the slack.
+    tracked = math.ceil(7 / slack)
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("found"), F.count(F.lit(1)).alias("rows"))
+    return (found.select(F.explode("found").alias("top"), "rows").where(F.col("top.count") >= (support - slack / 2) * F.col("rows"))
+            .select(F.col("top.item").cast("string").alias("item"), F.col("top.count").alias("estimate")))

@@ -141,6 +141,8 @@ class MaterializedWarehouse(Warehouse):
         self._lock = threading.Lock()
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if name != "dim_date":
+            return df  # assigning its key has stored it already
         path = f"{self.folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)

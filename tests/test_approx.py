@@ -104,7 +104,7 @@ def test_heavy_sellers_bounds(spark, folder):
         assert lines[seller] >= 0.009 * n and abs(est - lines[seller]) <= 0.001 * n
 
 
-def test_misra_gries_bounds_hold_when_counters_are_pruned(spark):
+def test_heavy_hitter_bounds_hold_with_fewer_counters_than_items(spark):
     from parcelmart.operators.sketches import heavy_hitters
 
     # Made-up items: one holds a third of the rows, a few hold 5-8%, many are rare.
@@ -114,11 +114,11 @@ def test_misra_gries_bounds_hold_when_counters_are_pruned(spark):
     truth = Counter(rows)
     n = len(rows)
     df = spark.createDataFrame([(r,) for r in rows], "seller_id string").repartition(6)
-    support, slack = 0.05, 0.02  # k = 100 counters per partition, far fewer than distinct items
+    support, slack = 0.05, 0.02  # 350 items are tracked, far fewer than there are
     got = {r.item: r.estimate for r in heavy_hitters(df, "seller_id", support, slack).collect()}
     for item, count in truth.items():
         if count >= support * n:
             assert item in got
     for item, est in got.items():
         assert truth[item] >= (support - slack) * n
-        assert truth[item] - slack * n <= est <= truth[item]
+        assert abs(est - truth[item]) <= slack * n
