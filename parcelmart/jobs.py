@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.contracts import key_violations, length_report, null_counts
-from .plans import analysis, approx, checks, delays, delivery, history, predictions, profiling, quarantine, sites
+from .plans import analysis, approx, backlog, checks, delays, delivery, history, predictions, profiling, quarantine, sites
 from .plans.staging import CONTRACTS
 from .plans.warehouse import MART_MODELS, MaterializedWarehouse, PublishedWarehouse, Warehouse
 from .session import prepare
@@ -216,6 +216,12 @@ def check_fact_orders(spark, data_dir):
     return checks.check_fact_orders(wh.fact_orders, wh.stg_orders, wh.dim_customer, wh.dim_date)
 
 
+def check_fact_orders_by_month(spark, data_dir):
+    """The order fact's checks per purchase month, to find the month that a load broke."""
+    wh = marts(spark, data_dir, ("fact_orders", "dim_date"))
+    return checks.check_fact_orders_by_month(wh.fact_orders, wh.stg_orders, wh.dim_customer, wh.dim_date)
+
+
 def check_fact_order_items(spark, data_dir):
     """Key, reconciliation, composite grain, NULL rules and orphans of the line fact."""
     wh = marts(spark, data_dir)
@@ -425,6 +431,16 @@ def seller_handoff_compliance(spark, data_dir):
     return delays.seller_handoff_compliance(wh.fact_order_items, wh.fact_orders, wh.dim_seller)
 
 
+def stage_backlog(spark, data_dir):
+    """Orders waiting in each fulfilment stage at the end of every day, and how many are overdue."""
+    return backlog.stage_backlog(marts(spark, data_dir, ORDER_MARTS).fact_orders)
+
+
+def return_after_delay(spark, data_dir, follow_up: int = delays.FOLLOW_UP_DAYS):
+    """How many people buy again, by how late their first order came."""
+    return delays.return_after_delay(marts(spark, data_dir, ORDER_MARTS).fact_orders, follow_up)
+
+
 def delivery_days_model(spark, data_dir, held_months: int = predictions.HELD_MONTHS):
     """Delivery days predicted at purchase for the orders of the last months, beside the promised and the actual days."""
     wh = marts(spark, data_dir)

@@ -88,7 +88,7 @@ def seller_lead_time_vs_market(seller_pct: DataFrame, market_pct: DataFrame) ->
 
 # Cohort retention -------------------------------------------------------------
 
-def _counting_orders(fact_orders: DataFrame) -> DataFrame:
+def counting_orders(fact_orders: DataFrame) -> DataFrame:
     """Orders that count as activity: status not canceled or unavailable (case/accent blind)."""
     inactive = status_is("order_status", *INACTIVE_STATUSES)
     return fact_orders.where(~F.coalesce(inactive, F.lit(False)))
@@ -96,13 +96,13 @@ def _counting_orders(fact_orders: DataFrame) -> DataFrame:
 
 def customer_first_purchase(fact_orders: DataFrame) -> DataFrame:
     """Month ('YYYY-MM-01') of each person's earliest counting order."""
-    return (_counting_orders(fact_orders).groupBy("customer_sk")
+    return (counting_orders(fact_orders).groupBy("customer_sk")
             .agg(month_start_text(F.min("order_purchase_timestamp")).alias("first_purchase_month")))
 
 
 def customer_order_months(fact_orders: DataFrame) -> DataFrame:
     """Distinct (person, 'YYYY-MM-01') months with at least one counting order."""
-    return (_counting_orders(fact_orders)
+    return (counting_orders(fact_orders)
             .select("customer_sk", month_start_text("order_purchase_timestamp").alias("order_month"))
             .distinct())
 

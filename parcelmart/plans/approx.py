@@ -14,7 +14,7 @@ from ..functions.numeric import ratio_half_away
 from ..functions.time import month_start_text, months_between_month_starts
 from ..operators.percentiles import DEFAULT_PERCENTS
 from ..operators.sketches import approx_percentiles, heavy_hitters
-from .analysis import COHORT_START, MIN_SHIPMENTS, _counting_orders
+from .analysis import COHORT_START, MIN_SHIPMENTS, counting_orders
 
 DISTINCT_RSD = 0.005
 HEAVY_SHARE = 0.01
@@ -43,7 +43,7 @@ def approx_cohort_retention(fact_orders: DataFrame, start: str = COHORT_START,
     Cohort assignment (first counting month per person) stays exact; the
     activity join then feeds sketches directly, with no distinct step.
     """
-    counting = _counting_orders(fact_orders).select(
+    counting = counting_orders(fact_orders).select(
         "customer_sk", month_start_text("order_purchase_timestamp").alias("order_month"))
     cohorts = (counting.groupBy("customer_sk").agg(F.min("order_month").alias("cohort_month"))
                .where(F.col("cohort_month") >= F.lit(start)))

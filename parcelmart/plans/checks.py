@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import blind
+from ..functions.time import month_start_text
 from .staging import UNCLASSIFIED
 
 
@@ -115,22 +116,22 @@ _ORDER_DATE_ROLES = (
 )
 
 
-def check_fact_orders(fact: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame,
-                      dim_date: DataFrame) -> DataFrame:
-    """Grain, reconciliation, NULL rules and orphans of the order fact.
-
-    A NULL date key is an orphan for the purchase and estimate roles (they
-    are required) and is skipped for the three optional lifecycle roles.
-    """
+def _with_order_parents(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders with a marker for each parent row that exists."""
     checked = _with_presence(fact, "customer_sk", dim_customer, "customer_sk", "_cust")
     for role, column, _ in _ORDER_DATE_ROLES:
         checked = _with_presence(checked, column, dim_date, "date_sk", f"_d_{role}")
+    return checked
+
+
+def _order_counts() -> list[Column]:
+    """Aggregates over :func:`_with_order_parents`: grain, NULLs and orphans."""
     orphan_dates = []
     for role, column, required in _ORDER_DATE_ROLES:
         missing = F.col(f"_d_{role}").isNull()
         cond = missing if required else (missing & F.col(column).isNotNull())
         orphan_dates.append(F.count_if(cond).alias(f"orphan_{role}_date"))
-    marts = checked.agg(
+    return [
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("order_sk").alias("distinct_sk"),
         F.count_distinct("order_id").alias("distinct_natural_key"),
@@ -150,16 +151,60 @@ def check_fact_orders(fact: DataFrame, stg_orders: DataFrame, dim_customer: Data
         _nulls("delivered_customer_date_sk").alias("null_customer_sk_date"),
         _nulls("order_delivered_customer_date").alias("null_customer_ts"),
         F.count_if(F.col("_cust").isNull()).alias("orphan_count"),
-        *orphan_dates)
+        *orphan_dates]
+
+
+_ORDER_CHECK_COLUMNS = (
+    "row_count", "distinct_sk", "distinct_natural_key", "source_orders", "marts_orders", "diff",
+    "null_order_sk", "null_order_id", "null_customer_id", "null_customer_sk", "null_order_status",
+    "null_purchase_date_sk", "null_estimated_date_sk", "null_purchase_ts", "null_estimated_ts",
+    "null_approved_sk", "null_approved_ts", "null_carrier_sk", "null_carrier_ts",
+    "null_customer_sk_date", "null_customer_ts", "orphan_count",
+    *[f"orphan_{role}_date" for role, _, _ in _ORDER_DATE_ROLES])
+
+
+def _reconciled(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({"marts_orders": F.col("row_count"), "diff": F.col("source_orders") - F.col("row_count")})
+
+
+def check_fact_orders(fact: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame,
+                      dim_date: DataFrame) -> DataFrame:
+    """Grain, reconciliation, NULL rules and orphans of the order fact.
+
+    A NULL date key is an orphan for the purchase and estimate roles (they
+    are required) and is skipped for the three optional lifecycle roles.
+    """
+    counts = _with_order_parents(fact, dim_customer, dim_date).agg(*_order_counts())
     source = stg_orders.agg(F.count(F.lit(1)).alias("source_orders"))
-    return _one_row(marts, source).select(
-        "row_count", "distinct_sk", "distinct_natural_key", "source_orders",
-        F.col("row_count").alias("marts_orders"), (F.col("source_orders") - F.col("row_count")).alias("diff"),
-        "null_order_sk", "null_order_id", "null_customer_id", "null_customer_sk", "null_order_status",
-        "null_purchase_date_sk", "null_estimated_date_sk", "null_purchase_ts", "null_estimated_ts",
-        "null_approved_sk", "null_approved_ts", "null_carrier_sk", "null_carrier_ts",
-        "null_customer_sk_date", "null_customer_ts", "orphan_count",
-        *[f"orphan_{role}_date" for role, _, _ in _ORDER_DATE_ROLES])
+    return _reconciled(_one_row(counts, source)).select(*_ORDER_CHECK_COLUMNS)
+
+
+def check_fact_orders_by_month(fact: DataFrame, stg_orders: DataFrame, dim_customer: DataFrame,
+                               dim_date: DataFrame) -> DataFrame:
+    """:func:`check_fact_orders` per purchase month, so that a broken load can be found and repeated by itself.
+
+    Orders without a purchase time form a month of their own, NULL. A month that only one side has stays, with
+    0 for the other's counts. ``keys_in_other_months`` counts a month's orders whose order_id or order_sk stands
+    in another month too, which distinct counts within a month can't show.
+    """
+    month = F.coalesce(month_start_text("order_purchase_timestamp"), F.lit("")).alias("month")
+    rows = fact.withColumn("month", month)
+
+    def spread(key: str) -> DataFrame:
+        """Keys found in several months; none in a sound fact, so the join below broadcasts next to nothing."""
+        months = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"{key}_spread")).agg(
+            F.min("month").alias("first"), F.max("month").alias("last"))
+        return months.where("first < last").select(f"{key}_spread")
+
+    checked = _with_order_parents(rows, dim_customer, dim_date)
+    for key in ("order_id", "order_sk"):
+        found = spread(key)
+        checked = checked.join(found, checked[key] == found[f"{key}_spread"], "left")
+    elsewhere = F.count_if(F.col("order_id_spread").isNotNull() | F.col("order_sk_spread").isNotNull())
+    counts = checked.groupBy("month").agg(*_order_counts(), elsewhere.alias("keys_in_other_months"))
+    source = stg_orders.groupBy(month).agg(F.count(F.lit(1)).alias("source_orders"))
+    return _reconciled(counts.join(source, "month", "full").na.fill(0)).select(
+        F.nullif("month", F.lit("")).alias("purchase_month"), *_ORDER_CHECK_COLUMNS, "keys_in_other_months")
 
 
 def check_fact_order_items(fact: DataFrame, stg_items: DataFrame, fact_orders: DataFrame,

@@ -1,4 +1,5 @@
-"""Why deliveries take long: how complete recent months are, what drives each stage, and who misses hand-offs."""
+"""Why deliveries take long: how complete recent months are, what drives each stage, who misses hand-offs,
+and whether people come back after a delay."""
 
 from __future__ import annotations
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from ..functions.numeric import ratio_half_away
 from ..functions.text import status_is
 from ..functions.time import month_start_text, whole_days, whole_hours
-from .analysis import INACTIVE_STATUSES
-from .delivery import STAGES
+from .analysis import INACTIVE_STATUSES, counting_orders
+from .delivery import STAGES, delay_bucket
 
 ALL_STAGES = (*STAGES, ("total", "order_purchase_timestamp", "order_delivered_customer_date"))
 FACTORS = ("seller", "category", "route", "month")
+#: Days in which a person is expected back.
+FOLLOW_UP_DAYS = 120
 
 
 def delivery_completion_curve(fact_orders: DataFrame) -> DataFrame:
@@ -102,3 +105,26 @@ def seller_handoff_compliance(fact_items: DataFrame, fact_orders: DataFrame, dim
     share = ratio_half_away("missed_limit", "handed_over", 2, precision=5, multiplier=100)
     return counts.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk").select(
         "seller_id", "shipments", "handed_over", "missed_limit", share.alias("missed_pct"), "late_deliveries", "late_after_miss")
+
+
+def return_after_delay(fact_orders: DataFrame, follow_up: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Share of people who bought again within ``follow_up`` days, by how late their first order came.
+
+    The days run from the delivery, or from the promised date if there was none. People for whom they aren't
+    over yet are left out, as they had less time to return. What was bought before the outcome was known is no
+    return. A person's orders are reduced to the first before anything is joined to them.
+    """
+    counting = counting_orders(fact_orders).select("customer_sk", "order_id", F.col("order_purchase_timestamp").alias("bought"),
+                                                   F.col("order_delivered_customer_date").alias("delivered"),
+                                                   F.col("order_estimated_delivery_date").alias("promised"))
+    last = fact_orders.agg(F.max("order_purchase_timestamp")).scalar()
+    first = counting.groupBy("customer_sk").agg(F.min(F.struct("bought", "order_id", "delivered", "promised")).alias("first"))
+    known = F.coalesce("first.delivered", "first.promised")
+    until = known + F.make_dt_interval(days=F.lit(follow_up))
+    people = first.select("customer_sk", F.col("first.order_id").alias("first_id"), known.alias("known"), until.alias("until"),
+                          delay_bucket(whole_days("first.promised", "first.delivered")).alias("delay_bucket")).where(F.col("until") <= last)
+    again = (F.col("order_id") != F.col("first_id")) & (F.col("bought") > F.col("known")) & (F.col("bought") <= F.col("until"))
+    returned = counting.join(people, "customer_sk").groupBy("customer_sk", "delay_bucket").agg(F.bool_or(again).alias("again"))
+    return returned.groupBy("delay_bucket").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("again").alias("returned"),
+        (100.0 * F.count_if("again") / F.count(F.lit(1))).cast("double").alias("return_pct"))

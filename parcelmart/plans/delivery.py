@@ -222,7 +222,7 @@ def category_delivery_times(fact_items: DataFrame, dim_product: DataFrame, statu
     return stats.join(weights, "product_category", "left")
 
 
-def _delay_bucket(days: Column) -> Column:
+def delay_bucket(days: Column) -> Column:
     return (F.when(days.isNull(), F.lit("not delivered"))
             .when(days <= -7, F.lit("<=-7"))
             .when(days <= -1, F.lit("-6..-1"))
@@ -248,7 +248,7 @@ def review_score_by_delay(reviews: DataFrame, stg_orders: DataFrame) -> DataFram
         "order_id",
         whole_days("order_estimated_delivery_date", "order_delivered_customer_date").alias("delay"))
     joined = valid.join(delays, "order_id")
-    return joined.groupBy(_delay_bucket(F.col("delay")).alias("delay_bucket")).agg(
+    return joined.groupBy(delay_bucket(F.col("delay")).alias("delay_bucket")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("score").cast("double").alias("avg_score"),
         (F.count_if(F.col("score") == 1) * 100.0 / F.count(F.lit(1))).cast("double").alias("one_star_pct"))

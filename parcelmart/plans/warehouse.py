@@ -124,7 +124,8 @@ class Warehouse:
 
 
 class MaterializedWarehouse(Warehouse):
-    """A warehouse whose marts are written once to ``folder`` and read back.
+    """A warehouse whose marts are written once and read back: keyed ones where their keys were assigned,
+    the calendar in ``folder``.
 
     Reports that share it read each mart from storage instead of recomputing
     its joins and keys, and the stored marts cut the lineage, so a lost
