@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,16 @@ def status_is(c: Column | str, *names: str) -> Column:
     """True when the trimmed status equals one of ``names`` ignoring case and accents."""
     s = blind(F.trim(_col(c)))
     return s.isin(*names)
+
+
+def _accented() -> dict[str, str]:
+    """Latin letters with accents, mapped to the letter below them as Unicode decomposes it."""
+    letters = map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    return {c: base for c in letters if (base := unicodedata.normalize("NFD", c)[0]) != c}
+
+
+def plain_text(c: Column | str) -> Column:
+    """Lower-case text without accents, for names that have to be ordered as well as compared."""
+    accented = _accented()
+    unmarked = F.regexp_replace(_col(c), r"\p{M}", "")  # accents written as characters of their own
+    return F.lower(F.translate(unmarked, "".join(accented), "".join(accented.values())))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.contracts import key_violations, length_report, null_counts
-from .plans import analysis, approx, backlog, checks, delays, delivery, history, predictions, profiling, quarantine, sites
+from .plans import addresses, analysis, approx, backlog, checks, delays, delivery, history, predictions, profiling, quarantine, sites
 from .plans.staging import CONTRACTS
 from .plans.warehouse import MART_MODELS, MaterializedWarehouse, PublishedWarehouse, Warehouse
 from .session import prepare
@@ -355,6 +355,12 @@ def zip_centroids(spark, data_dir):
     return delivery.zip_centroids(warehouse(spark, data_dir).raw["geolocation"])
 
 
+def standard_addresses(spark, data_dir):
+    """Each customer's and seller's zip prefix, city and state in one standard spelling."""
+    raw = RawTables.from_parquet(prepare(spark), data_dir)
+    return addresses.standard_addresses(raw["customers"], raw["sellers"], raw["geolocation"])
+
+
 def delivery_by_route(spark, data_dir):
     """Delivery days by seller state, customer state and distance band."""
     wh = marts(spark, data_dir)
@@ -441,18 +447,32 @@ def return_after_delay(spark, data_dir, follow_up: int = delays.FOLLOW_UP_DAYS):
     return delays.return_after_delay(marts(spark, data_dir, ORDER_MARTS).fact_orders, follow_up)
 
 
+def _stored_features(wh: Warehouse, fact_orders: DataFrame, cutoff: str) -> DataFrame:
+    """What is known of each order at purchase, stored, as training reads it many times."""
+    features = predictions.order_features(wh.fact_order_items, fact_orders, wh.dim_seller, wh.dim_product, wh.stg_customers,
+                                          delivery.zip_centroids(wh.raw["geolocation"]), cutoff)
+    path = f"{model_scratch(wh.spark)}/{uuid.uuid4().hex}"
+    features.write.parquet(path)
+    return wh.spark.read.parquet(path)
+
+
 def delivery_days_model(spark, data_dir, held_months: int = predictions.HELD_MONTHS):
     """Delivery days predicted at purchase for the orders of the last months, beside the promised and the actual days."""
     wh = marts(spark, data_dir)
     cutoff = predictions.cutoff_month(wh.fact_orders, held_months)
-    features = predictions.order_features(wh.fact_order_items, wh.fact_orders, wh.dim_seller, wh.dim_product, wh.stg_customers,
-                                          delivery.zip_centroids(wh.raw["geolocation"]), cutoff)
-    path = f"{model_scratch(wh.spark)}/{uuid.uuid4().hex}"  # training reads them many times
-    features.write.parquet(path)
-    features = wh.spark.read.parquet(path)
+    features = _stored_features(wh, wh.fact_orders, cutoff)
     return predictions.predicted_delivery_days(features, predictions.fit_delivery_days(features, cutoff))
 
 
+def late_delivery_risk_model(spark, data_dir, as_of: str | None = None):
+    """How likely each order under way is to arrive after its estimate; ``as_of`` looks from an earlier moment."""
+    wh = marts(spark, data_dir)
+    orders = predictions.orders_known_at(wh.fact_orders, as_of)
+    cutoff = predictions.cutoff_month(orders)
+    features = _stored_features(wh, orders, cutoff)
+    return predictions.late_delivery_risk(features, orders, predictions.fit_delivery_days(features, cutoff))
+
+
 def delivery_days_error(spark, data_dir, held_months: int = predictions.HELD_MONTHS):
     """How many days the predicted and the promised delivery times are off, per month that the model hasn't seen."""
     return predictions.delivery_days_error(delivery_days_model(spark, data_dir, held_months))
