@@ -8,6 +8,8 @@ the timestamps themselves, so facts never have to join the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from ..operators.keys import with_dense_key
 from .staging import LOADED_AT, UNCLASSIFIED
 
 CALENDAR_PADDING_DAYS = 30
+#: Adds a surrogate key: (rows, name of the key, order of the rows).
+KeyAssigner = Callable[[DataFrame, str, Sequence[str]], DataFrame]
 
 
-def dim_customer(stg_customers: DataFrame, stg_orders: DataFrame, loaded_at: Column) -> DataFrame:
+def dim_customer(stg_customers: DataFrame, stg_orders: DataFrame, loaded_at: Column,
+                 assign_key: KeyAssigner = with_dense_key) -> DataFrame:
     """One row per person, with the address of their latest order.
 
     The latest order is the greatest purchase time, ties broken by the
@@ -36,17 +41,18 @@ def dim_customer(stg_customers: DataFrame, stg_orders: DataFrame, loaded_at: Col
                                   "customer_state", "customer_zip_code_prefix")).alias("_latest")))
     people = latest.select("customer_unique_id", "_latest.customer_city", "_latest.customer_state",
                            "_latest.customer_zip_code_prefix", loaded_at.alias(LOADED_AT))
-    return with_dense_key(people, "customer_sk", ["customer_unique_id"])
+    return assign_key(people, "customer_sk", ["customer_unique_id"])
 
 
-def dim_seller(stg_sellers: DataFrame, loaded_at: Column) -> DataFrame:
+def dim_seller(stg_sellers: DataFrame, loaded_at: Column, assign_key: KeyAssigner = with_dense_key) -> DataFrame:
     """Every staged seller with a key ordered by seller_id."""
     sellers = stg_sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix",
                                  loaded_at.alias(LOADED_AT))
-    return with_dense_key(sellers, "seller_sk", ["seller_id"])
+    return assign_key(sellers, "seller_sk", ["seller_id"])
 
 
-def dim_product(stg_products: DataFrame, stg_translation: DataFrame, loaded_at: Column) -> DataFrame:
+def dim_product(stg_products: DataFrame, stg_translation: DataFrame, loaded_at: Column,
+                assign_key: KeyAssigner = with_dense_key) -> DataFrame:
     """Products with the English category ('unclassified' when none matches), key by product_id.
 
     Categories match translation names ignoring case and accents.  The
@@ -66,7 +72,7 @@ def dim_product(stg_products: DataFrame, stg_translation: DataFrame, loaded_at:
         F.coalesce(F.col("_english"), F.lit(UNCLASSIFIED)).alias("product_category"),
         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
         loaded_at.alias(LOADED_AT))
-    return with_dense_key(rows, "product_sk", ["product_id"])
+    return assign_key(rows, "product_sk", ["product_id"])
 
 
 def calendar_bounds(stg_orders: DataFrame, stg_items: DataFrame,
@@ -114,7 +120,7 @@ def dim_date(stg_orders: DataFrame, stg_items: DataFrame, loaded_at: Column,
 
 
 def fact_orders(stg_orders: DataFrame, stg_customers: DataFrame, dim_customer_df: DataFrame,
-                loaded_at: Column) -> DataFrame:
+                loaded_at: Column, assign_key: KeyAssigner = with_dense_key) -> DataFrame:
     """Orders resolved to their person's key, with five NULL-preserving date keys.
 
     Keyed 1..N by (purchase time, order_id); orders whose customer instance or
@@ -134,11 +140,12 @@ def fact_orders(stg_orders: DataFrame, stg_customers: DataFrame, dim_customer_df
         "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
         loaded_at.alias(LOADED_AT),
     )
-    return with_dense_key(rows, "order_sk", ["order_purchase_timestamp", "order_id"])
+    return assign_key(rows, "order_sk", ["order_purchase_timestamp", "order_id"])
 
 
 def fact_order_items(stg_items: DataFrame, fact_orders_df: DataFrame, dim_seller_df: DataFrame,
-                     dim_product_df: DataFrame, loaded_at: Column) -> DataFrame:
+                     dim_product_df: DataFrame, loaded_at: Column,
+                     assign_key: KeyAssigner = with_dense_key) -> DataFrame:
     """Lines resolved to order, seller and product keys; lines missing a parent drop.
 
     Keyed 1..N by (order_id, order_item_id).  Dimensions are far smaller than
@@ -156,4 +163,4 @@ def fact_order_items(stg_items: DataFrame, fact_orders_df: DataFrame, dim_seller
         "order_id", "order_item_id", "shipping_limit_date", "price", "freight_value",
         loaded_at.alias(LOADED_AT),
     )
-    return with_dense_key(rows, "order_item_sk", ["order_id", "order_item_id"])
+    return assign_key(rows, "order_item_sk", ["order_id", "order_item_id"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.contracts import TableContract, enforce
+from ..operators.keys import with_dense_key
 from ..sources.raw import RawTables
 from ..sources.store import WarehouseStore
 from . import marts, staging
@@ -86,15 +88,15 @@ class Warehouse:
     # marts
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._keep("dim_customer", marts.dim_customer(self.stg_customers, self.stg_orders, self.loaded_at))
+        return self._keep("dim_customer", marts.dim_customer(self.stg_customers, self.stg_orders, self.loaded_at, self._assign_key))
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return self._keep("dim_seller", marts.dim_seller(self.stg_sellers, self.loaded_at))
+        return self._keep("dim_seller", marts.dim_seller(self.stg_sellers, self.loaded_at, self._assign_key))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep("dim_product", marts.dim_product(self.stg_products, self.stg_product_category_translation, self.loaded_at))
+        return self._keep("dim_product", marts.dim_product(self.stg_products, self.stg_product_category_translation, self.loaded_at, self._assign_key))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -102,12 +104,16 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self._keep("fact_orders", marts.fact_orders(self.stg_orders, self.stg_customers, self.dim_customer, self.loaded_at))
+        return self._keep("fact_orders", marts.fact_orders(self.stg_orders, self.stg_customers, self.dim_customer, self.loaded_at, self._assign_key))
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return self._keep("fact_order_items", marts.fact_order_items(
-            self.stg_order_items, self.fact_orders, self.dim_seller, self.dim_product, self.loaded_at))
+            self.stg_order_items, self.fact_orders, self.dim_seller, self.dim_product, self.loaded_at, self._assign_key))
+
+    def _assign_key(self, df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+        """Hook for subclasses that have surrogate keys already."""
+        return with_dense_key(df, key, order_by)
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         """Hook for subclasses that store a mart once it is built; here marts stay lazy."""
