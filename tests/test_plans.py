@@ -24,8 +24,5 @@ def test_reports_run_without_python(spark, data_dir, name):
 def test_fact_keys_are_not_numbered_in_one_partition(spark, data_dir):
     wh = Warehouse.from_parquet(spark, f"{data_dir}/sf0.001", "2020-01-01 00:00:00")
     plan = wh.fact_order_items._jdf.queryExecution().optimizedPlan().toString()
-    # Rows are numbered as they are stored, so the joins ran once and only the counts per partition
-    # are windowed.
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("sum(_rows" in line for line in windows) and "row_number()" not in plan
-    assert sum("Join" in line for line in plan.splitlines()) == 1
+    # Rows are numbered as they are stored, so the joins ran once and reading needs no window at all.
+    assert "Window [" not in plan and "Join" not in plan and "_key_place" in plan
