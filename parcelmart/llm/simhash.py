@@ -123,7 +123,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     homes = placed.where("home").select("place", F.col("fingerprint").alias("a"))
     copies = placed.select("place", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return homes.join(copies, "place").where((F.col("a") < F.col("b")) & near).select("a", "b")
+    # Spark judges both sides by the few fingerprints they come from, and would broadcast many times as many places.
+    return homes.hint("merge").join(copies, "place").where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def _fingerprints(shingle_words: int):

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 from parcelmart.llm import (boosting, components, decontamination, licences, mixing, quality, repeated_text, sharding,
                             similar_lines, simhash, token_counts, warc)
@@ -98,6 +99,13 @@ def test_every_pair_within_the_threshold_meets_at_an_anchor(spark):
     assert {tuple(r) for r in links} == expected
 
 
+def test_places_of_fingerprints_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    links = simhash.fingerprint_links(spark.read.parquet(f"{tmp_path}/prints"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, 100 + k) for k in range(1, 50)] + [(7, 7), (201, 200)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
