@@ -15,7 +15,7 @@ replayed after a restart leaves the same rows:
 * the order upsert merges by ``order_id`` into a month-partitioned table,
   rewriting only the months a batch touches; identical rows keep their
   build time;
-* purchase sessions are merged in per-person state, and a batch writes only the sessions it changed.
+* purchase sessions are fitted to each person's purchases in state, and a batch writes only the sessions it changed.
 
 Source progress and state live in ``checkpoint``, a folder in shared storage.
 """
@@ -23,13 +23,10 @@ Source progress and state live in ``checkpoint``, a folder in shared storage.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.numeric import ratio_half_away
 from ..functions.time import whole_days, whole_hours
@@ -178,23 +175,35 @@ def orders_upsert_stream(spark: SparkSession, source_dir: str, target: Partition
 
 # Purchase sessions -------------------------------------------------------------------------------
 
-def _updated_sessions(person: tuple, purchases: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fit new purchase times into one person's sessions; yields those that changed, with no orders if merged away.
+def _sessions(times: Column) -> Column:
+    """Sessions (start, end, orders) of sorted purchase times, in microseconds."""
+    firsts = F.filter(F.sequence(F.lit(0), F.size(times) - 1), lambda i: (i == 0) | (F.get(times, i) - F.get(times, i - 1) > SESSION_GAP))
 
-    Sessions are kept in state as (start, end, orders), in microseconds.
+    def session(first: Column, k: Column) -> Column:
+        after = F.coalesce(F.get(firsts, k + 1), F.size(times))
+        return F.struct(F.get(times, first).alias("start"), F.get(times, after - 1).alias("end"), (after - first).cast("long").alias("orders"))
+
+    return F.when(F.size(times) > 0, F.transform(firsts, session)).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,orders:bigint>>"))
+
+
+def _changed_sessions(purchases: DataFrame) -> DataFrame:
+    """Sessions that a batch's ``purchases(customer_unique_id, at)`` changed, with no orders if merged away.
+
+    The state of a person is all their purchases, each with the time of its batch. Spark logs that time before a
+    batch runs, so a replayed batch has the same.
     """
-    before = list(zip(*state.get)) if state.exists else []
-    points = [(at, at, 1) for part in purchases for at in part["at"].tolist()]
-    merged: list[tuple[int, int, int]] = []
-    for start, end, orders in sorted(before + points):
-        if merged and start - merged[-1][1] <= SESSION_GAP:
-            first, last, n = merged.pop()
-            start, end, orders = first, max(last, end), n + orders
-        merged.append((start, end, orders))
-    state.update(tuple(map(list, zip(*merged))))
-    gone = {s for s, _, _ in before} - {s for s, _, _ in merged}
-    changed = sorted(set(merged) - set(before)) + [(s, s, 0) for s in sorted(gone)]
-    yield pd.DataFrame([(person[0], *c) for c in changed], columns=["customer_unique_id", "start", "end", "orders"])
+    known = purchases.withColumn("batch_at", F.current_timestamp()).groupBy("customer_unique_id").agg(
+        F.collect_list(F.struct("at", "batch_at")).alias("known"))
+    times = lambda rows: F.array_sort(F.transform(rows, lambda p: p["at"]))
+    earlier = F.filter("known", lambda p: p["batch_at"] != F.current_timestamp())
+    # Exploding an array of one keeps the optimizer from fitting the sessions again for every use.
+    both = known.select("customer_unique_id", F.explode(F.array(F.struct(times(F.col("known")).alias("now"), times(earlier).alias("before")))).alias("t"))
+    both = both.select("customer_unique_id", F.explode(F.array(F.struct(_sessions(F.col("t.now")).alias("now"), _sessions(F.col("t.before")).alias("before")))).alias("s"))
+    starts = lambda sessions: F.transform(sessions, lambda s: s["start"])
+    gone = F.transform(F.array_except(starts(F.col("s.before")), starts(F.col("s.now"))),
+                       lambda start: F.struct(start.alias("start"), start.alias("end"), F.lit(0).cast("long").alias("orders")))
+    changed = F.concat(F.array_except("s.now", "s.before"), gone)
+    return both.select("customer_unique_id", F.explode(changed).alias("s")).select("customer_unique_id", "s.*")
 
 
 def purchase_sessions_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -207,7 +216,7 @@ def purchase_sessions_stream(spark: SparkSession, source_dir: str, stg_customers
                              available_now: bool = True) -> StreamingQuery:
     """Sessions of each person's purchases separated by more than 24 hours.
 
-    Each person's sessions are Spark's state. A batch visits only the people who bought in it, and its changed
+    Each person's purchases are Spark's state. A batch visits only the people who bought in it, and its changed
     sessions replace those in the sink, where only the months that they start in are written anew. A late
     purchase may join two sessions; the one that ends this way stays in the sink without orders. A batch
     replayed after a restart starts from the same state and writes the same sessions.
@@ -216,14 +225,13 @@ def purchase_sessions_stream(spark: SparkSession, source_dir: str, stg_customers
     people = stg_customers.select("customer_id", "customer_unique_id")
     at = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, order_purchase_timestamp)").alias("at")
     purchases = orders.join(people, "customer_id").select("customer_unique_id", at)
-    sessions = purchases.groupBy("customer_unique_id").applyInPandasWithState(
-        _updated_sessions, "customer_unique_id string, start long, end long, orders long",
-        "starts array<long>, ends array<long>, orders array<long>", "update", GroupStateTimeout.NoTimeout)
     time = lambda c: F.expr(f"timestampadd(MICROSECOND, {c}, {_EPOCH})").alias(f"session_{c}")
-    rows = sessions.select("customer_unique_id", time("start"), time("end"), "orders")
+    rows = _changed_sessions(purchases).select("customer_unique_id", time("start"), time("end"), "orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a merge reads its rows several times
         sink.merge(batch, ["customer_unique_id", "session_start"])
+        batch.unpersist()
 
     return _start(rows, checkpoint, write, "update", available_now)
 

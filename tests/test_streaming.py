@@ -1,6 +1,7 @@
 """Streams over made-up order files: late rows merge sessions, and restarts neither lose nor repeat rows."""
 
 import datetime as dt
+import random
 import tempfile
 
 from parcelmart.plans import analysis
@@ -97,3 +98,24 @@ def test_a_batch_rewrites_only_the_months_of_its_people(spark):
     assert changed == [{"2018-01", "2018-02"}, {"2018-03"}, {"2018-01"}]
     assert sorted((r.customer_unique_id, r.session_start.month, r.orders) for r in streams.purchase_sessions_result(sink).collect()) == [
         ("person-1", 1, 2), ("person-1", 3, 1), ("person-2", 1, 1), ("person-2", 2, 1)]
+
+
+def test_sessions_of_many_waves_are_fitted_by_spark_itself(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up purchases of five people at random hours, in random order.
+    pick = random.Random(3)
+    bought = [(k, pick.randrange(5), dt.datetime(2018, 1, 1) + dt.timedelta(hours=pick.randrange(600))) for k in range(60)]
+    customers = Warehouse(make_raw(spark, customers=[(f"c{k}", f"person-{p}", "01000", "x", "SP") for k, p, _ in bought])).stg_customers
+    sink = streams.purchase_sessions_table(spark, f"{root}/sessions")
+    for wave in (bought[:30], bought[30:50], bought[50:]):
+        _land(spark, [_order(k, f"c{k}", str(at)) for k, _, at in wave], f"{root}/source")
+        query = streams.purchase_sessions_stream(spark, f"{root}/source", customers, sink, f"{root}/checkpoint")
+        query.awaitTermination()
+        assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    expected = []
+    for _, person, at in sorted(bought, key=lambda row: row[1:]):
+        if expected and expected[-1][0] == f"person-{person}" and at - expected[-1][2] <= dt.timedelta(days=1):
+            expected[-1] = (*expected[-1][:2], at, expected[-1][3] + 1)
+        else:
+            expected.append((f"person-{person}", at, at, 1))
+    assert sorted(map(tuple, streams.purchase_sessions_result(sink).collect())) == expected
