@@ -40,3 +40,17 @@ def test_a_pipeline_stage_takes_an_empty_table(spark, data_dir):
     none = read_table(spark, f"{data_dir}/sf0.001", "documents").where("false")
     for _, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, none, f"{data_dir}/sf0.001").count() == 0
+
+
+def test_the_near_duplicate_stage_broadcasts_no_places(spark, monkeypatch, tmp_path):
+    # Documents made up for the test, stored because Spark estimates sizes from files.
+    spark.range(200).selectExpr("id as doc_id", "concat('text number ', id, ' of these') as text").write.parquet(f"{tmp_path}/documents")
+    plans, components = [], simhash.connected_components
+
+    def seen(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", seen)
+    assert corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/documents"), "").count() > 0
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
