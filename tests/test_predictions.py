@@ -1,5 +1,7 @@
 """Predicted delivery times: better than the promise on months not seen, and blind to what came later."""
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from parcelmart import jobs
@@ -43,3 +45,13 @@ def test_orders_that_came_late_had_the_higher_risk(spark, data_dir):
     print(f"pairs in the right order {ordered:.3f}; expected late {expected:.0f}, were late {len(late)} of {len(rows)}")
     assert ordered > 0.65
     assert found.where(F.col("order_estimated_delivery_date") <= F.lit(moment)).where("late_risk < 1").count() == 0
+
+
+def test_no_join_carries_the_quantiles_with_every_order(spark, data_dir):
+    orders = jobs.marts(spark, f"{data_dir}/sf0.001").fact_orders
+    features = orders.select("order_id", F.col("order_purchase_timestamp").alias("purchased_at"), F.lit(9.0).alias("promised_days"),
+                             F.when(F.col("order_delivered_customer_date").isNotNull(), 8.0).alias("delivered_days"))
+    trees = SimpleNamespace(transform=lambda rows: rows.withColumn("predicted_days", F.lit(7.0)))
+    found = predictions.late_delivery_risk(features, orders, predictions.DeliveryModel(trees, "2017-01-01"))
+    above, below = found._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)
+    assert "AS spread" in above and "AS spread" not in below and found.count() > 0
