@@ -12,6 +12,7 @@ done are found unchanged, and the result is the same.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.keys import with_dense_key
+from ..session import shared_folder
 from ..sources.raw import RawTables
 from ..sources.store import WarehouseStore
 from .staging import LOADED_AT
@@ -51,9 +53,13 @@ class RefreshedWarehouse(PublishedWarehouse):
         stored, key = self.store.read("marts", name), MART_KEYS[name]
         old = stored.select(F.struct("*").alias("old"))
         loaded_at = F.when(_same_content(df.columns), F.col(f"old.{LOADED_AT}")).otherwise(F.col(LOADED_AT))
-        taken = {key: F.col(f"old.{key}"), LOADED_AT: loaded_at}
-        known = df.join(old, _same_row(name)).select(*[taken.get(c, F.col(c)).alias(c) for c in df.columns])
-        fresh = df.join(old, _same_row(name), "left_anti")
+        taken = {key: F.coalesce(f"old.{key}", key), LOADED_AT: loaded_at}
+        found = F.col("old").isNotNull().alias("_found")
+        # Stored, as known and new rows are read apart and the mart's own joins should run once.
+        path = f"{shared_folder(df.sparkSession)}/refreshed-{uuid.uuid4().hex}"
+        df.join(old, _same_row(name), "left").select(*[taken.get(c, F.col(c)).alias(c) for c in df.columns], found).write.parquet(path)
+        rows = df.sparkSession.read.parquet(path)
+        known, fresh = rows.where("_found").drop("_found"), rows.where("not _found").drop("_found")
         if key in SURROGATE_KEYS:
             highest = F.coalesce(stored.agg(F.max(key)).scalar(), F.lit(0))
             fresh = with_dense_key(fresh.drop(key), key, NATURAL_KEYS[name]).withColumn(key, F.col(key) + highest)

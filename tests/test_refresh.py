@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from parcelmart.plans.refresh import NATURAL_KEYS, SURROGATE_KEYS, refresh_warehouse
+from parcelmart.plans.refresh import NATURAL_KEYS, SURROGATE_KEYS, RefreshedWarehouse, refresh_warehouse
 from parcelmart.plans.warehouse import MART_KEYS, MART_MODELS, Warehouse, build_warehouse
 from parcelmart.sources.raw import RawTables
 from parcelmart.sources.store import WarehouseStore
@@ -44,3 +44,5 @@ def test_refreshed_marts_equal_a_full_build_and_keep_their_keys(spark, data_dir)
     again = refresh_warehouse(raw, store).collect()
     assert all(r.inserted == r.updated == r.deleted == 0 for r in again)
     assert all(store.read("marts", name).exceptAll(stored[name]).count() == 0 for name in MART_MODELS)
+    # A mart's joins ran once, before its known and new rows were told apart.
+    assert "Join" not in RefreshedWarehouse(raw, store).fact_orders._jdf.queryExecution().optimizedPlan().toString()
