@@ -11,7 +11,7 @@ replayed after a restart leaves the same rows:
 
 * aggregations run in update mode and upsert the absolute aggregate values
   of the changed keys into a versioned table;
-* alerts are written to one folder per batch id, replaced on replay;
+* alerts and hand-off counts are written to one folder per batch id, replaced on replay;
 * the order upsert merges by ``order_id`` into a month-partitioned table,
   rewriting only the months a batch touches; identical rows keep their
   build time;
@@ -110,23 +110,37 @@ def hourly_order_intake_stream(spark: SparkSession, source_dir: str, sink: Versi
 # Seller hand-offs over sliding weeks ------------------------------------------------------
 
 def seller_weekly_handoffs_stream(spark: SparkSession, source_dir: str, stg_orders: DataFrame,
-                                  sink: VersionedTable, checkpoint: str, files_per_batch: int = 1,
+                                  sink_dir: str, checkpoint: str, files_per_batch: int = 1,
                                   available_now: bool = True) -> StreamingQuery:
-    """Distinct orders handed to the carrier per seller over 7-day windows starting every midnight.
+    """Orders handed to the carrier per seller and day; :func:`seller_weekly_handoffs_result` has the sliding weeks.
 
-    Lines join the static staged orders; repeated lines of one (seller,
-    order) are de-duplicated in state, so each hand-off counts once in each
-    of the seven windows holding its carrier time.
+    Lines join the static staged orders, and repeated lines of one (seller, order) are de-duplicated in state, so
+    each hand-off comes once. A batch writes the counts of its own hand-offs to a folder, replaced if the batch is
+    replayed after a restart, so its work grows with the batch and not with all that came before.
     """
     lines = read_stream(spark, source_dir, "order_items", files_per_batch).select("order_id", "seller_id")
     handed = stg_orders.where(F.col("order_delivered_carrier_date").isNotNull()).select(
-        "order_id", F.col("order_delivered_carrier_date").alias("carrier_at"))
-    pairs = lines.join(handed, "order_id").dropDuplicates(["seller_id", "order_id"])
-    counts = pairs.groupBy("seller_id", F.window("carrier_at", "7 days", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("handoffs"))
-    rows = counts.select("seller_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "handoffs")
-    return _start(rows, checkpoint, _upsert_sink(sink, ["seller_id", "window_start"]), "update", available_now)
+        "order_id", F.to_date("order_delivered_carrier_date").alias("handed_on"))
+    once = lines.join(handed, "order_id").dropDuplicates(["seller_id", "order_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("seller_id", "handed_on").agg(F.count(F.lit(1)).alias("handoffs"))
+        counts.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+
+    return _start(once, checkpoint, write, "append", available_now)
+
+
+def seller_weekly_handoffs_result(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Distinct orders handed over per seller in 7-day windows starting every midnight.
+
+    An order is handed over on one day, so a week's orders are the sum of its days'.
+    """
+    # Dealt by seller, days are added up where they lie, and the sevenfold rows of the weeks are never shuffled.
+    days = spark.read.parquet(sink_dir).repartition("seller_id").groupBy("seller_id", "handed_on").agg(F.sum("handoffs").alias("handoffs"))
+    weeks = days.select("seller_id", F.explode(F.sequence(F.date_sub("handed_on", 6), "handed_on")).alias("day"), "handoffs")
+    start = F.col("day").cast("timestamp_ntz")
+    return weeks.groupBy("seller_id", "day").agg(F.sum("handoffs").alias("handoffs")).select(
+        "seller_id", start.alias("window_start"), (start + F.expr("INTERVAL 7 DAYS")).alias("window_end"), "handoffs")
 
 
 # Late delivery alerts -------------------------------------------------------------------------

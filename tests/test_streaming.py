@@ -18,9 +18,9 @@ def _order(i, person_customer, purchase, delivered="", estimate="2018-02-01 00:0
     return (f"o{i:031d}", person_customer, "delivered", purchase, "", "", delivered, estimate)
 
 
-def _land(spark, rows, source):
+def _land(spark, rows, source, table="order_headers"):
     """Add one Parquet file of ``rows`` to the stream's source folder."""
-    spark.createDataFrame(rows, raw_schema("order_headers")).coalesce(1).write.mode("append").parquet(source)
+    spark.createDataFrame(rows, raw_schema(table)).coalesce(1).write.mode("append").parquet(source)
 
 
 def test_late_purchase_merges_two_sessions_after_restart(spark):
@@ -119,3 +119,23 @@ def test_sessions_of_many_waves_are_fitted_by_spark_itself(spark):
         else:
             expected.append((f"person-{person}", at, at, 1))
     assert sorted(map(tuple, streams.purchase_sessions_result(sink).collect())) == expected
+
+
+def test_weekly_handoffs_count_an_order_once_and_add_up_over_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up orders handed over on the 3rd, 3rd and 5th, one not handed over; order 1 has lines in both waves.
+    handed = {1: "2018-01-03 08:00:00", 2: "2018-01-03 23:59:59", 3: "2018-01-05 00:00:00", 4: ""}
+    orders = Warehouse(make_raw(spark, order_headers=[
+        (f"o{i}", f"c{i}", "shipped", "2018-01-01 00:00:00", "", at, "", "2018-02-01 00:00:00") for i, at in handed.items()])).stg_orders
+    line = lambda order, n, seller: (f"o{order}", str(n), "p", seller, "2018-01-09 00:00:00", "1.00", "1.00")
+    written = []
+    for wave in ([line(1, 1, "a"), line(1, 2, "a"), line(4, 1, "a")], [line(1, 3, "a"), line(2, 1, "a"), line(3, 1, "a"), line(3, 2, "b")]):
+        _land(spark, wave, f"{root}/source", "order_items")
+        streams.seller_weekly_handoffs_stream(spark, f"{root}/source", orders, f"{root}/handoffs", f"{root}/checkpoint").awaitTermination()
+        written.append(sum(r.handoffs for r in spark.read.parquet(f"{root}/handoffs").collect()))
+    assert written == [1, 4]  # the second wave added its own three and rewrote nothing
+    rows = streams.seller_weekly_handoffs_result(spark, f"{root}/handoffs").collect()
+    assert all(r.window_end - r.window_start == dt.timedelta(days=7) for r in rows)
+    day = lambda d: dt.datetime(2017, 12, 31) + dt.timedelta(days=d)
+    expected = {("a", day(d)): 2 * (d <= 3) + (d >= -1) for d in range(-3, 6)} | {("b", day(d)): 1 for d in range(-1, 6)}
+    assert {(r.seller_id, r.window_start): r.handoffs for r in rows} == expected
