@@ -32,6 +32,15 @@ def test_later_deliveries_do_not_enter_the_features(spark, data_dir):
     assert features(wh.fact_orders) == features(blanked)
 
 
+def test_the_joins_behind_the_features_run_once(spark, data_dir):
+    wh = jobs.marts(spark, f"{data_dir}/sf0.001")
+    rows = predictions.order_features(wh.fact_order_items, wh.fact_orders, wh.dim_seller, wh.dim_product, wh.stg_customers,
+                                      delivery.zip_centroids(wh.raw["geolocation"]), "2018-01-01")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # Only the two histories are joined to the stored rows, and both are small.
+    assert plan.count("Join ") == plan.count("Join Inner") == 2 and rows.count() > 0
+
+
 def test_orders_that_came_late_had_the_higher_risk(spark, data_dir):
     folder, moment = f"{data_dir}/sf0.1", "2018-03-10 00:00:00"
     found = jobs.late_delivery_risk_model(spark, folder, as_of=moment)
