@@ -58,13 +58,14 @@ def overdue_orders_stream(spark: SparkSession, source_dir: str, stg_orders: Data
         both = F.array(*[F.struct(F.lit(p).alias("promise"), F.col(f"{p}_arrived_at").alias("settled_at"),
                                   F.col(f"{p}_happened_at").alias("happened_at")) for p in SETTLING])
         due = dues.join(batch.select("order_id"), "order_id", "left_semi").groupBy("order_id", "promise").agg(F.min("due_at").alias("due_at"))
+        # Due times are as many as the batch has orders, so they aren't gathered for a broadcast.
         return (batch.select("order_id", "last_arrived_at", F.explode(both).alias("p")).select("order_id", "p.*", "last_arrived_at")
-                .join(due, ["order_id", "promise"], "left"))
+                .join(due.hint("merge"), ["order_id", "promise"], "left"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        changed = changed_promises(batch)
+        changed = changed_promises(batch).persist()  # the merge and the alerts read its rows several times
         promises.merge(changed, ["order_id", "promise"])
         raised = session.read.schema(ALERTS).parquet(alerts_dir).where(F.col("batch") < batch_id) if batch_id else session.createDataFrame([], ALERTS)
         # Whatever was due before the last alert has been looked at then, unless this batch changed it.
@@ -72,8 +73,9 @@ def overdue_orders_stream(spark: SparkSession, source_dir: str, stg_orders: Data
         recent = promises.read({month for month in promises.folders() if month >= since})
         now = _latest_arrival(promises.read())
         overdue = recent.unionByName(changed).where(_is_overdue(now)).select("order_id", "promise", "due_at").distinct()
-        fresh = overdue.join(raised, ["order_id", "promise"], "left_anti").withColumn("raised_at", now)
+        fresh = overdue.join(raised.hint("merge"), ["order_id", "promise"], "left_anti").withColumn("raised_at", now)
         fresh.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
+        changed.unpersist()
         batch.unpersist()
 
     writer = orders.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -38,3 +38,23 @@ def test_alerts_are_raised_once_and_settled_when_the_news_arrives(spark):
     assert alerts() == first
     run([("unknown", "created", time(1), time(25))])
     assert [a[1:] for a in alerts() if a not in first] == [(k, "delivery") for k in ("late", "news", "silent")]
+
+
+def test_a_batch_finds_its_due_times_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up order with one message.
+    wh = Warehouse(make_raw(spark, order_headers=[("a", "c", "shipped", "2018-01-01 00:00:00", "", "", "", "2018-01-20 00:00:00")],
+                            order_items=[("a", "1", "p", "s", "2018-01-05 00:00:00", "1.00", "1.00")]))
+    promises, plans = overdue.promises_table(spark, f"{root}/promises"), []
+    merge = promises.merge
+
+    def watched(rows, keys):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        return merge(rows, keys)
+
+    monkeypatch.setattr(promises, "merge", watched)
+    spark.createDataFrame([("a", "created", "2018-01-01 00:00:00", "2018-01-06 00:00:00")], overdue.MESSAGES).write.parquet(f"{root}/source")
+    overdue.overdue_orders_stream(spark, f"{root}/source", wh.stg_orders, wh.stg_order_items, promises, f"{root}/alerts",
+                                  f"{root}/checkpoint").awaitTermination()
+    assert plans and all(plan.startswith("InMemoryRelation") and "SortMergeJoin" in plan for plan in plans)
+    assert [tuple(r)[:2] for r in overdue.overdue_orders(promises).collect()] == [("a", "handoff")]
